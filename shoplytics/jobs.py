@@ -13,6 +13,8 @@ point the report functions of :mod:`shoplytics.plans` at the published
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.functions.labels import load_rules
@@ -21,6 +23,7 @@ from shoplytics.plans import (
 )
 from shoplytics.sources import sinks
 from shoplytics.sources.tables import read_feed_files, read_label_rules, read_order_lines
+from shoplytics.streaming import reload
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,6 +91,19 @@ def dedupe_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.dedupe_exact_copies(staged(spark, data_dir))
 
 
+def reload_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load deliveries month of arrival by month of arrival into ``sales_by_month``.
+
+    Each load rewrites only the months whose rows changed; re-delivered
+    paths replace their earlier delivery. Running the job again on the same
+    data changes nothing. Returns the resulting table.
+    """
+    lines, files = _raw(spark, data_dir)
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    location = sinks.work_dir(spark, "tables", "sales_by_month", key)
+    return reload.reload_by_arrival(spark, lines, files, location, name="sales_by_month")
+
+
 # --- audits ----------------------------------------------------------------
 
 def audit_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:

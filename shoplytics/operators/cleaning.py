@@ -77,9 +77,9 @@ def line_reject_reason(superseded: Column | None = None) -> Column:
     return reason
 
 
-def typed_line_columns() -> list[Column]:
+def typed_line_columns(with_month: bool = True) -> list[Column]:
     """Staged projection of a raw line that passed ``line_reject_reason``."""
-    return [
+    cols = [
         F.col("file_id"),
         F.col("line_no"),
         F.substring("order_id", 1, ORDER_ID_LENGTH).alias("order_id"),
@@ -88,8 +88,8 @@ def typed_line_columns() -> list[Column]:
         measures.price_value(F.col("price_each")).alias("price_each"),
         F.col("order_date"),
         F.col("purchase_address"),
-        F.col("month"),
     ]
+    return cols + [F.col("month")] if with_month else cols
 
 
 def staged_lines(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
