@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# M/D/YY H:MM with one- or two-digit month, day and hour, surrounded by
-# optional white space (a trailing space or newline is common in the feeds).
-_ORDER_TIME = r"\A\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\s*\z"
+# M/D/YY H:MM with one- or two-digit month, day and hour.
+_ORDER_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
+# White space trimmed from both ends (a trailing space or newline is common).
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Exactly NN/NN/NN NN:NN with nothing before or after, not even a newline.
 _STRICT_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
@@ -27,12 +28,16 @@ def parse_order_time(text: Column) -> Column:
     Surrounding white space is ignored; impossible times such as
     ``02/30/24 10:00`` or ``1/1/24 24:00`` give null, as does any other
     layout. The result carries no time zone, so no daylight-saving gap can
-    move it.
+    move it. The fields come from one ``split`` of the checked text, which
+    keeps the generated code small.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _ORDER_TIME, i).try_cast("int")
+    trimmed = F.trim(text, F.lit(_WHITE_SPACE))
+    fields = F.split(trimmed, "[/ :]")
 
-    yy = part(3)
-    year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    parsed = F.try_make_timestamp_ntz(year, part(1), part(2), part(4), part(5), F.lit(0))
-    return F.when(text.rlike(_ORDER_TIME), parsed)
+    def field(i: int) -> Column:
+        return F.element_at(fields, i).cast("int")
+
+    yy = field(3)
+    year = yy + F.when(yy < CENTURY_PIVOT, 2000).otherwise(1900)
+    parsed = F.try_make_timestamp_ntz(year, field(1), field(2), field(4), field(5), F.lit(0))
+    return F.when(trimmed.rlike(_ORDER_TIME), parsed)
