@@ -149,6 +149,17 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_summary(sales(spark, data_dir))
 
 
+def monthly_summary_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summary counting every line of multi-line orders.
+
+    The sales table keeps one line per order; this variant sums the staged
+    lines with only exact repeated copies removed, so the revenue of the
+    other products of an order is not lost. Orders are distinct ids.
+    """
+    lines = pipeline.dedupe_exact_copies(staged(spark, data_dir))
+    return revenue.monthly_summary(lines, one_row_per_order=False)
+
+
 def monthly_summary_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_summary_first_sale(sales(spark, data_dir))
 

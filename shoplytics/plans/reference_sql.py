@@ -362,6 +362,19 @@ SELECT month, orders AS unique_orders, units AS total_products_sold, revenue AS
 FROM m ORDER BY mno
 """
 
+MONTHLY_SUMMARY_ALL_LINES = _BASE + f"""
+, x AS (
+  SELECT DISTINCT order_id, product, quantity_ordered, price_each, order_date, purchase_address, month
+  FROM staged
+), m AS (
+  SELECT month, count(DISTINCT order_id) AS orders, sum(quantity_ordered) AS units,
+         sum(quantity_ordered * price_each) AS revenue,
+         sum(quantity_ordered * CAST(price_each * 100 AS BIGINT)) AS c, {_MONTH_NO} AS mno
+  FROM x GROUP BY month
+)
+SELECT month, orders, units, revenue, {_ratio("c", "orders", 2)} AS aov FROM m ORDER BY mno
+"""
+
 MONTHLY_SUMMARY_FIRST_SALE = _BASE + _MONTHLY + f"""
 SELECT month, orders, units, revenue, {_ratio("c", "orders", 2)} AS aov, first_sale
 FROM m ORDER BY first_sale, month

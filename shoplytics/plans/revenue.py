@@ -31,10 +31,14 @@ def _present_months(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(sales: DataFrame) -> DataFrame:
-    """Orders, units, revenue and average order value per month, calendar order."""
+def monthly_summary(sales: DataFrame, one_row_per_order: bool = True) -> DataFrame:
+    """Orders, units, revenue and average order value per month, calendar order.
+
+    Pass ``one_row_per_order=False`` for line-level input (several lines per
+    order), where orders are counted as distinct ids.
+    """
     agg = sales.groupBy("month").agg(
-        metrics.order_count().alias("orders"),
+        metrics.order_count(one_row_per_order).alias("orders"),
         F.sum("quantity_ordered").cast("bigint").alias("units"),
         metrics.revenue().alias("revenue"),
     )

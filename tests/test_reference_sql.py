@@ -16,7 +16,7 @@ ORDERED = {
     "monthly_line_summary", "product_revenue", "product_price_ranking", "price_drift",
     "product_month_units", "product_analysis", "abc_analysis", "weekday_summary",
     "export_monthly_summary", "export_product_analysis", "monthly_growth", "order_value_trend",
-    "months_by_revenue", "top_products_per_city", "daily_revenue", "revenue_moving_average",
+    "months_by_revenue", "monthly_summary_all_lines", "top_products_per_city", "daily_revenue", "revenue_moving_average",
 }
 
 QUERIES = sorted(reference_sql.all_queries())
