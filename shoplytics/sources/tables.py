@@ -63,20 +63,20 @@ def read_monthly_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     The first line of each file is its header; header lines repeated inside
     the data stay as rows (with ``Order ID`` in ``order_id``) for the
-    cleaning steps to count and drop. Lines with more fields than the header
-    (an unquoted address) land in ``corrupt_record``. ``path`` records the
-    source file so the month can be taken from its name.
+    cleaning steps to count and drop. ``extra_field`` holds the first field
+    beyond the sixth, so a line wider than the header (an unquoted address
+    split at its commas) is visible instead of silently cut. ``path``
+    records the source file, so the month can be taken from its name.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in TEXT_FIELDS]
-        + [T.StructField("corrupt_record", T.StringType())]
+        + [T.StructField("extra_field", T.StringType())]
     )
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "corrupt_record")
-        .option("multiLine", False)
+        .option("enforceSchema", True)
         .csv(paths)
     )
     return df.withColumn("path", F.col("_metadata.file_path"))
