@@ -305,6 +305,9 @@ BUILD_STAGED_LINES = _BASE + """
 SELECT * FROM staged
 """
 
+# Loading deliveries wave by wave ends in the same sales table.
+RELOAD_REDELIVERED_MONTHS = BUILD_SALES_TABLE
+
 QUARANTINE_REJECTED_LINES = _BASE + """
 SELECT file_id, line_no, reason FROM classified WHERE reason IS NOT NULL
 UNION ALL
