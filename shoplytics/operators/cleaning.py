@@ -92,14 +92,47 @@ def typed_line_columns(with_month: bool = True) -> list[Column]:
     return cols + [F.col("month")] if with_month else cols
 
 
+def drop_header_rows(lines: DataFrame) -> DataFrame:
+    """Remove embedded header lines (``order_id`` exactly ``Order ID``); null ids stay."""
+    return lines.filter(~F.col("order_id").eqNullSafe(HEADER_ORDER_ID))
+
+
+def drop_blank_measures(lines: DataFrame) -> DataFrame:
+    """Remove lines whose quantity or price is null or the empty string."""
+    return lines.filter(
+        ~(measures.is_blank(F.col("quantity_ordered")) | measures.is_blank(F.col("price_each")))
+    )
+
+
+def drop_missing_fields(lines: DataFrame) -> DataFrame:
+    """Remove lines with a null order id, product, order date or address."""
+    return lines.dropna(subset=["order_id", "product", "order_date", "purchase_address"])
+
+
+def keep_positive_measures(lines: DataFrame) -> DataFrame:
+    """Keep lines whose quantity is a whole number above 0 and whose price is
+    above 0 once rounded to cents."""
+    return lines.filter(
+        measures.valid_quantity(F.col("quantity_ordered")) & measures.valid_price(F.col("price_each"))
+    )
+
+
+def cast_sales_types(lines: DataFrame) -> DataFrame:
+    """Type the measures and cut ``order_id`` / ``product`` to 50 / 200 characters."""
+    return lines.select(*typed_line_columns("month" in lines.columns))
+
+
 def staged_lines(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Valid, typed lines of the current deliveries; ``order_date`` stays text.
 
     One row per kept ``order_lines`` row: repeated lines and the several
-    lines of one order all stay. Keyed by ``file_id, line_no``.
+    lines of one order all stay. Keyed by ``file_id, line_no``. The steps
+    are separate filters that Catalyst merges into one.
     """
     lines = lines_of_current_files(order_lines, feed_files)
-    return lines.filter(line_reject_reason().isNull()).select(*typed_line_columns())
+    for step in (drop_header_rows, drop_blank_measures, drop_missing_fields, keep_positive_measures):
+        lines = step(lines)
+    return cast_sales_types(lines)
 
 
 def classified_lines(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:

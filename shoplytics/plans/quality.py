@@ -134,3 +134,8 @@ def grand_totals(sales: DataFrame) -> DataFrame:
         metrics.revenue().alias("revenue"),
         metrics.order_count().alias("orders"),
     )
+
+
+def preview_rows(df: DataFrame, columns: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of ``columns``, sorted on them, for spot checks."""
+    return df.select(*columns).orderBy(*columns).limit(n)

@@ -38,6 +38,32 @@ LABEL_RULES_SCHEMA = T.StructType([
 ])
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename the six CSV header names to snake case (idempotent)."""
+    present = {h: c for h, c in zip(CSV_HEADERS, TEXT_FIELDS) if h in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def tag_source_month(df: DataFrame, month: str | None = None) -> DataFrame:
+    """Add ``month``: the given name, or the month named by the ``path`` column."""
+    from shoplytics.functions.months import month_from_path
+
+    value = F.lit(month) if month is not None else month_from_path(F.col("path"))
+    return df.withColumn("month", value.cast("string"))
+
+
+def consolidate_months(frames: dict[str, DataFrame]) -> DataFrame:
+    """Union per-month frames of raw lines, tagging each with its month.
+
+    Duplicates are kept. A single multi-file scan (``read_monthly_csv``)
+    does the same work without the union.
+    """
+    from functools import reduce
+
+    tagged = [tag_source_month(normalize_columns(df), month) for month, df in frames.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a data folder of ``<name>.parquet`` tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

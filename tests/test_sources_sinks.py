@@ -66,3 +66,19 @@ def test_exports_write_one_file_with_header(spark, scratch_dir):
     assert {r["product"]: r["product_category"] for r in rows}["HDTV Antenna"] == "Antennas"
     (folder,) = os.listdir(os.path.join(scratch_dir, "products"))
     assert sinks.csv_header(os.path.join(scratch_dir, "products", folder)) == ",".join(exports.PRODUCT_ANALYSIS_HEADER)
+
+
+def test_normalize_tag_and_consolidate(spark):
+    from shoplytics.plans.quality import preview_rows
+    from shoplytics.sources.tables import consolidate_months, normalize_columns, tag_source_month
+
+    raw = spark.createDataFrame([("1", "A", "2", "3.00", "01/02/24 10:00", "x")],
+                                ["Order ID", "Product", "Quantity Ordered", "Price Each", "Order Date", "Purchase Address"])
+    snake = normalize_columns(raw)
+    assert snake.columns == ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
+    assert normalize_columns(snake).columns == snake.columns
+    tagged = tag_source_month(snake.withColumn("path", F.lit("in/s/SALES_MAY.CSV")))
+    assert tagged.first()["month"] == "May"
+    both = consolidate_months({"January": raw, "February": snake})
+    assert sorted(r["month"] for r in both.collect()) == ["February", "January"]
+    assert [r["month"] for r in preview_rows(both, ["month", "order_id"], 1).collect()] == ["February"]
