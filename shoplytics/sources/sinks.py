@@ -74,14 +74,14 @@ def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
 
 
 def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` in the shared folder and continue from the copy.
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
 
-    Cuts the lineage, so a lost executor only recomputes from this copy.
+    Cuts the lineage (a lost executor recomputes from the saved copy, not
+    from the raw tables) and lets a result used several times be computed
+    once. ``name`` labels the purpose for readers of the code.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark, 'staging', name)}/{new_version()}"
-    df.write.parquet(path)
-    return read_published(spark, path, df)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Header line on; keep leading and trailing spaces of text fields as they are.
