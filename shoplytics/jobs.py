@@ -297,6 +297,14 @@ def state_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.state_order_value(sales(spark, data_dir))
 
 
+def state_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.state_month_revenue(sales(spark, data_dir))
+
+
+def repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.repeat_addresses(sales(spark, data_dir))
+
+
 def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.city_revenue(sales(spark, data_dir))
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions import address, metrics
+from shoplytics.functions import address, metrics, months
 
 
 def _addr():
@@ -151,3 +151,63 @@ def top_products_per_city(sales: DataFrame, n: int = 5) -> DataFrame:
         .select("city", "rank", "product", "lines")
         .orderBy("city", "rank")
     )
+
+
+def state_month_revenue(sales: DataFrame) -> DataFrame:
+    """Orders and revenue per state and month, with each month's share of
+    the state's revenue and its revenue rank within the state (1 = peak).
+
+    Shows whether the seasonal peak holds in every state. The share and
+    rank windows run over the aggregated (state, month) rows only, at most
+    13 per state. Ordered by state, then calendar month (unknown last).
+    """
+    per_month = sales.groupBy(address.state(_addr()).alias("state"), "month").agg(
+        metrics.order_count().alias("orders"), metrics.revenue().alias("revenue")
+    )
+    cal = months.calendar_sort_key(F.col("month"))
+    state_total = F.sum("revenue").over(Window.partitionBy("state"))
+    by_revenue = Window.partitionBy("state").orderBy(F.col("revenue").desc(), cal)
+    return (
+        per_month.withColumn("percent", metrics.percent_of(F.col("revenue"), state_total, 1))
+        .withColumn("rank", F.row_number().over(by_revenue).cast("int"))
+        .select("state", "month", "orders", "revenue", "percent", "rank")
+        .orderBy("state", cal)
+    )
+
+
+def repeat_addresses(sales: DataFrame) -> DataFrame:
+    """Purchase addresses with orders in more than one calendar month.
+
+    The shop keeps no customer id, so an exact address ordering again in a
+    later month stands in for a returning customer. Months are distinct
+    year-months of the order time. The distinct months are counted by
+    first aggregating (address, month) pairs with map-side partial
+    aggregation, so an address holding a large share of all orders is
+    combined on each partition before any shuffle. Ordered by months, then
+    orders, then revenue (all descending), then address.
+    """
+    pairs = sales.groupBy(
+        _addr().alias("purchase_address"),
+        F.date_trunc("month", F.col("order_date")).alias("order_month"),
+    ).agg(
+        metrics.order_count().alias("orders"),
+        metrics.revenue().alias("revenue"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+    )
+    return (
+        pairs.groupBy("purchase_address")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").cast(metrics.REVENUE_TYPE).alias("revenue"),
+            F.min("first_order").alias("first_order"),
+            F.max("last_order").alias("last_order"),
+        )
+        .filter(F.col("months") > 1)
+        .select("purchase_address", "orders", "months", "revenue", "first_order", "last_order")
+        .orderBy(
+            F.col("months").desc(), F.col("orders").desc(), F.col("revenue").desc(),
+            "purchase_address",
+        )
+    )

@@ -238,6 +238,32 @@ SELECT state, orders, revenue, {_ratio("c", "orders", 2)} AS aov FROM g
 ORDER BY aov DESC, state
 """
 
+STATE_MONTH_REVENUE = _BASE + f"""
+, sm AS (
+  SELECT state, month, count(DISTINCT order_id) AS orders,
+         sum(quantity_ordered * price_each) AS revenue, sum(cents) AS c, {_MONTH_NO} AS mno
+  FROM geo GROUP BY state, month
+), st AS (
+  SELECT *, sum(c) OVER (PARTITION BY state) AS state_c FROM sm
+)
+SELECT state, month, orders, revenue,
+       {_ratio("c * 100", "state_c", 1, den_cents=True)} AS percent,
+       CAST(row_number() OVER (PARTITION BY state ORDER BY revenue DESC, mno) AS INTEGER) AS rank
+FROM st ORDER BY state, mno
+"""
+
+REPEAT_ADDRESSES = _BASE + """
+, a AS (
+  SELECT purchase_address, count(DISTINCT date_trunc('month', order_date)) AS months,
+         count(*) AS orders, sum(quantity_ordered * price_each) AS revenue,
+         min(order_date) AS first_order, max(order_date) AS last_order
+  FROM s GROUP BY purchase_address
+)
+SELECT purchase_address, orders, months, revenue, first_order, last_order FROM a
+WHERE months > 1
+ORDER BY months DESC, orders DESC, revenue DESC, purchase_address
+"""
+
 CITY_REVENUE = _BASE + """
 SELECT city_raw AS city, sum(quantity_ordered * price_each) AS revenue FROM geo GROUP BY city_raw
 """
