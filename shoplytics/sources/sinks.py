@@ -68,6 +68,29 @@ def publish_table(
     return read_published(spark, path, df)
 
 
+SALES_WRITE_MODES = ("append", "replace_months")
+
+
+def write_sales_table(df: DataFrame, target: str, mode: str = "append") -> DataFrame:
+    """Add monthly sales rows to the month-partitioned table at ``target``.
+
+    ``append`` adds the rows, for loading months one at a time as they
+    arrive. ``replace_months`` rewrites only the month partitions present in
+    ``df`` (dynamic partition overwrite), for reloading a month that was
+    delivered again; other months stay as they are. Returns the whole table
+    read back with ``df``'s columns and types.
+    """
+    if mode not in SALES_WRITE_MODES:
+        raise ValueError(f"mode must be one of {SALES_WRITE_MODES}, not {mode!r}")
+    writer = df.write.partitionBy("month")
+    if mode == "append":
+        writer = writer.mode("append")
+    else:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target)
+    return read_published(df.sparkSession, target, df)
+
+
 def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table back with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)

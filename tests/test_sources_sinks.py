@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.plans import exports, pipeline
@@ -52,6 +53,23 @@ def test_publish_table_swaps_view(spark, scratch_dir):
     assert first.count() == 5
 
 
+def test_write_sales_table_appends_and_replaces_months(spark, scratch_dir):
+    sales = _sales(spark)
+    target = os.path.join(scratch_dir, "sales_by_month")
+    january = sales.filter(F.col("month") == "January")
+    others = sales.filter(~F.col("month").eqNullSafe("January"))
+    sinks.write_sales_table(january, target)
+    table = sinks.write_sales_table(others, target)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, sales.collect()))
+    # Reloading January (with changed quantities) replaces only that month.
+    reloaded = january.withColumn("quantity_ordered", F.col("quantity_ordered") * 2)
+    table = sinks.write_sales_table(reloaded, target, mode="replace_months")
+    expected = reloaded.unionByName(others)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(ValueError):
+        sinks.write_sales_table(january, target, mode="upsert")
+
+
 def test_exports_write_one_file_with_header(spark, scratch_dir):
     sales = _sales(spark)
     back = exports.export_monthly_summary(sales, os.path.join(scratch_dir, "monthly"))
