@@ -149,6 +149,11 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_summary(sales(spark, data_dir))
 
 
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by lines per order, over lines without exact copies."""
+    return quality.order_size_distribution(pipeline.dedupe_exact_copies(staged(spark, data_dir)))
+
+
 def monthly_summary_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly summary counting every line of multi-line orders.
 

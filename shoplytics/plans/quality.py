@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import dates, metrics, months
@@ -139,3 +139,31 @@ def grand_totals(sales: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, columns: list[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows of ``columns``, sorted on them, for spot checks."""
     return df.select(*columns).orderBy(*columns).limit(n)
+
+
+def order_size_distribution(lines: DataFrame) -> DataFrame:
+    """Orders, lines, units and revenue by the number of lines per order.
+
+    Meant for staged lines with exact copies removed. It shows how much of
+    the revenue sits in multi-line orders, which the one-row-per-order sales
+    table reduces to a single line. The first aggregation per order id is
+    partially aggregated on each partition, so a hot order id is combined
+    before the shuffle; the share of revenue (1 place) is a window over the
+    few size rows. Ordered by ``lines_per_order``.
+    """
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity_ordered").cast("bigint").alias("units"),
+        metrics.revenue().alias("revenue"),
+    )
+    sizes = per_order.groupBy(F.col("lines").cast("int").alias("lines_per_order")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast(metrics.REVENUE_TYPE).alias("revenue"),
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    return (
+        sizes.withColumn("percent", metrics.percent_of(F.col("revenue"), total, 1))
+        .orderBy("lines_per_order")
+    )

@@ -404,6 +404,25 @@ MONTHLY_SUMMARY_ALL_LINES = _BASE + f"""
 SELECT month, orders, units, revenue, {_ratio("c", "orders", 2)} AS aov FROM m ORDER BY mno
 """
 
+ORDER_SIZE_DISTRIBUTION = _BASE + f"""
+, x AS (
+  SELECT DISTINCT order_id, product, quantity_ordered, price_each, order_date, purchase_address, month
+  FROM staged
+), o AS (
+  SELECT order_id, count(*) AS lines, sum(quantity_ordered) AS units,
+         sum(quantity_ordered * price_each) AS revenue,
+         sum(quantity_ordered * CAST(price_each * 100 AS BIGINT)) AS c
+  FROM x GROUP BY order_id
+), z AS (
+  SELECT CAST(lines AS INTEGER) AS lines_per_order, count(*) AS orders, sum(lines) AS lines,
+         sum(units) AS units, sum(revenue) AS revenue, sum(c) AS c
+  FROM o GROUP BY lines
+)
+SELECT lines_per_order, orders, lines, units, revenue,
+       {_ratio("c * 100", "(SELECT sum(c) FROM z)", 1, den_cents=True)} AS percent
+FROM z ORDER BY lines_per_order
+"""
+
 MONTHLY_SUMMARY_FIRST_SALE = _BASE + _MONTHLY + f"""
 SELECT month, orders, units, revenue, {_ratio("c", "orders", 2)} AS aov, first_sale
 FROM m ORDER BY first_sale, month
