@@ -8,7 +8,9 @@ past the last observed month, floored at zero.
 The fit needs only five sums per product, so it is one aggregation over
 (product, month) totals: the zero months enter the closed-form sums
 analytically instead of through a product-by-month grid. Only the first
-and last observed month (two scalars) reach the driver.
+and last observed month (two scalars) reach the driver. The (product,
+month) totals are checkpointed first, so reading those two scalars and the
+fit do not each rebuild the sales table.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.sources import sinks
+
 
 def monthly_product_units(sales: DataFrame) -> DataFrame:
     """Units per product and calendar month of the order time."""
@@ -31,7 +35,7 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     double, trend_per_month double, mean_monthly_units double,
     history_months int``. No rows when there are no sales.
     """
-    monthly = monthly_product_units(sales)
+    monthly = sinks.checkpoint_table(monthly_product_units(sales), "product_month_units")
     bounds = monthly.agg(F.min("period").alias("first"), F.max("period").alias("last")).first()
     if bounds is None or bounds["first"] is None:
         return monthly.select(
