@@ -136,7 +136,7 @@ def month_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, files = _raw(spark, data_dir)
-    return quality.file_load_summary(lines, files, pipeline.build_staged_lines(lines, files))
+    return quality.file_load_summary(lines, files)
 
 
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,22 +106,25 @@ def month_date_mismatch(sales: DataFrame) -> DataFrame:
     )
 
 
-def file_load_summary(order_lines: DataFrame, feed_files: DataFrame, staged: DataFrame) -> DataFrame:
+def file_load_summary(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Per delivered file: its month, whether it was replaced, lines and staged lines.
 
-    Lines are counted per file before joining, so the joins only see one
-    row per file.
+    One pass over the lines counts, per file, all of its lines and those
+    that pass the line checks; a replaced file stages none. Lines are
+    counted per file before joining, so the join only sees one row per file.
     """
     files = delivered_files(feed_files)
-    raw = order_lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    kept = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("staged_lines"))
+    per_file = order_lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(cleaning.line_reject_reason().isNull()).alias("valid_lines"),
+    )
+    staged_lines = F.when(F.col("superseded"), F.lit(0)).otherwise(F.coalesce("valid_lines", F.lit(0)))
     return (
-        files.join(raw, "file_id", "left")
-        .join(kept, "file_id", "left")
+        files.join(per_file, "file_id", "left")
         .select(
             "file_id", "feed_id", "month", "superseded",
             F.coalesce("lines", F.lit(0)).alias("lines"),
-            F.coalesce("staged_lines", F.lit(0)).alias("staged_lines"),
+            staged_lines.cast("bigint").alias("staged_lines"),
         )
         .orderBy("file_id")
     )

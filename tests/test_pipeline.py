@@ -86,7 +86,7 @@ def test_staged_and_audits(raw):
     malformed = {r["order_id"] for r in quality.find_malformed_dates(pipeline.chosen_order_lines(lines, files)).collect()}
     assert malformed == {"106", "201"}
     loads = {r["file_id"]: (r["superseded"], r["lines"], r["staged_lines"])
-             for r in quality.file_load_summary(lines, files, staged).collect()}
+             for r in quality.file_load_summary(lines, files).collect()}
     assert loads == {1: (False, 12, 6), 2: (True, 1, 0), 3: (False, 2, 2), 4: (False, 1, 1)}
 
 
