@@ -78,37 +78,43 @@ def cleaning_report(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Raw lines per cleaning outcome and their percent of all lines.
 
     The ``rows`` column sums to the number of raw lines. Only counts are
-    needed, so no line is joined back: rejected reasons are counted in one
-    pass, and of the valid lines, ``kept`` and ``bad_date`` are the chosen
-    lines whose time does or does not parse, while ``duplicate`` is every
-    other valid line (valid lines minus orders). The share uses a window
-    over the handful of outcome rows only.
+    needed, so the lines are read once and no line is joined back. One
+    aggregation keys each line by its rejection reason, and valid lines also
+    by their (cut) order id; map-side partial aggregation collapses each
+    reason, and any hot order id, before the shuffle. An order's kept line
+    has the order's smallest ``order_date`` text (the first preference), so
+    that text alone decides whether the order is kept or has a bad date;
+    its other valid lines are duplicates. The share uses a window over the
+    handful of outcome rows only.
     """
     classified = cleaning.classified_lines(order_lines, feed_files)
-    by_reason = classified.groupBy(F.coalesce("reason", F.lit("valid")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
+    valid = F.col("reason").isNull()
+    per_key = classified.groupBy(
+        F.coalesce("reason", F.lit("valid")).alias("outcome"),
+        F.when(valid, F.substring("order_id", 1, cleaning.ORDER_ID_LENGTH)).alias("order_key"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(valid, F.col("order_date"))).alias("first_date"),
     )
-    chosen = cleaning.one_line_per_order(
-        classified.filter(F.col("reason").isNull()).select(*cleaning.typed_line_columns())
+    time_ok = dates.parse_order_time(F.col("first_date")).isNotNull()
+
+    def part(outcome, rows):
+        return F.struct(F.lit(outcome).alias("outcome"), rows.cast("bigint").alias("rows"))
+
+    parts = F.when(
+        F.col("outcome") == "valid",
+        F.array(
+            part("kept", F.when(time_ok, 1).otherwise(0)),
+            part("bad_date", F.when(time_ok, 0).otherwise(1)),
+            part("duplicate", F.col("rows") - 1),
+        ),
+    ).otherwise(F.array(F.struct(F.col("outcome"), F.col("rows").cast("bigint").alias("rows"))))
+    counts = (
+        per_key.select(F.inline(parts))
+        .groupBy("outcome")
+        .agg(F.sum("rows").alias("rows"))
+        .filter(F.col("rows") > 0)
     )
-    time_ok = dates.parse_order_time(F.col("order_date")).isNotNull()
-    orders = chosen.agg(
-        F.count_if(time_ok).alias("kept"),
-        F.count_if(~time_ok).alias("bad_date"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    # Each order's chosen line is kept or bad_date; the remaining valid lines
-    # are duplicates: add -orders to the valid count and relabel it.
-    derived = orders.select(F.inline(F.array(
-        F.struct(F.lit("kept").alias("outcome"), F.col("kept").alias("rows")),
-        F.struct(F.lit("bad_date").alias("outcome"), F.col("bad_date").alias("rows")),
-        F.struct(F.lit("valid").alias("outcome"), (-F.col("orders")).alias("rows")),
-    )))
-    summed = by_reason.unionByName(derived).groupBy("outcome").agg(F.sum("rows").alias("rows"))
-    counts = summed.select(
-        F.when(F.col("outcome") == "valid", "duplicate").otherwise(F.col("outcome")).alias("outcome"),
-        "rows",
-    ).filter(F.col("rows") > 0)
     total = F.sum("rows").over(Window.partitionBy())
     pct = metrics.percent_of(F.col("rows"), total, 2).cast("decimal(5,2)")
     order = F.array_position(F.array(*[F.lit(o) for o in OUTCOMES]), F.col("outcome"))
