@@ -44,25 +44,26 @@ def line_outcomes(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
 
     The kept line of each order is found with the same aggregation as the
     sales table and joined back on the uniformly distributed
-    ``(file_id, line_no)`` key, so hot order ids cause no skew.
+    ``(file_id, line_no)`` key, so hot order ids cause no skew. Every line
+    is joined (rejected lines find no partner), so the lines are read twice:
+    once for the choice and once for the outcomes.
     """
     classified = cleaning.classified_lines(order_lines, feed_files)
-    rejected = classified.filter(F.col("reason").isNotNull()).select(
-        "file_id", "line_no", F.col("reason").alias("outcome")
-    )
-    valid = classified.filter(F.col("reason").isNull())
-    staged = valid.select(*cleaning.typed_line_columns())
+    staged = classified.filter(F.col("reason").isNull()).select(*cleaning.typed_line_columns())
     chosen = cleaning.one_line_per_order(staged).select(
         "file_id", "line_no",
         dates.parse_order_time(F.col("order_date")).isNotNull().alias("time_ok"),
     )
-    judged = valid.select("file_id", "line_no").join(chosen, ["file_id", "line_no"], "left")
+    judged = classified.select("file_id", "line_no", "reason").join(
+        chosen, ["file_id", "line_no"], "left"
+    )
     outcome = (
-        F.when(F.col("time_ok").isNull(), "duplicate")
+        F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("time_ok").isNull(), "duplicate")
         .when(F.col("time_ok"), "kept")
         .otherwise("bad_date")
     )
-    return rejected.unionByName(judged.select("file_id", "line_no", outcome.alias("outcome")))
+    return judged.select("file_id", "line_no", outcome.alias("outcome"))
 
 
 def quarantine_rejected_lines(order_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
