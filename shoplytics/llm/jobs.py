@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontamination, language, mixing, simhash, token_files
+from shoplytics.llm import (
+    decontamination,
+    language,
+    mixing,
+    ngram_model,
+    repeats,
+    simhash,
+    token_files,
+    vector_search,
+)
+from shoplytics.llm import personal_data as personal_data_spans
 from shoplytics.sources.sinks import new_version, work_dir
 from shoplytics.sources.tables import table_path
 
@@ -92,3 +102,56 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         suffix=F.substring_index(host, ".", -1),
     )
     return found.select("page_id", "language", "confidence")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all spans."""
+    found = personal_data_spans.find_personal_data(read(spark, data_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal_data_spans.KINDS),
+        F.sha2(places(strict), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return vector_search.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four fifths of them."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = ngram_model.train(docs.where(~held_out), work_dir(spark, "ngrams", new_version()))
+    return ngram_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that repeat."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    cut = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        cut.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
