@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def mounted(path: str) -> str:

@@ -23,7 +23,7 @@ from shoplytics.sources.sinks import checkpoint_table
 
 END = int(np.uint64(xxhash.xxh64_intdigest(b"")).view(np.int64))  # no word is empty
 SHARD_TOKENS = 3_000_000
-FLUSH_TOKENS = 4_000_000
+FLUSH_TOKENS = 2_500_000
 PAIR_MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD_PART = "path string, first long, n long"
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplytics.llm import elias_fano
+from shoplytics.llm.arrays import slices
 
 BLOCK_TOKENS = 1 << 20
 BLOCKS = (
@@ -36,7 +39,77 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+class _ByteLetters(dict):
+    """How byte-level tokenizers spell each character."""
+
+    def __missing__(self, code: int) -> str:
+        spelt = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = "".join(piece for piece, _ in spelt)
+        return self[code]
+
+
+BYTE_LETTERS = _ByteLetters()
+MARKS = ".,!?;:"
+MAX_KNOWN = 250_000
+PROBES = ("the", "thing,", "Thing!!", "être", "größe.", "señor", "слово")
+
+
+class PlainWords:
+    """Encodes words of letters and marks after them straight from the vocabulary.
+
+    Keeps the ids of up to MAX_KNOWN pieces for later texts.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize, self.known = tokenizer.model.tokenize, {"": []}
+
+    def piece(self, piece: str) -> list[int]:
+        ids = [token.id for token in self.tokenize(piece if piece.isascii() else piece.translate(BYTE_LETTERS))]
+        if len(self.known) < MAX_KNOWN:
+            self.known[piece] = ids
+        return ids
+
+    def encode(self, word: str) -> list[int] | None:
+        """Ids of a word, or None if it is not plain."""
+        known = self.known.get(word)
+        if known is not None:
+            return known
+        letters = word.rstrip(MARKS)
+        marks = word[len(letters) :]
+        if letters.isascii():
+            letters = letters.lower()
+        known = self.known.get(letters)
+        if known is None:
+            if not letters.isalpha() or letters != letters.lower() or not is_normalized("NFC", letters):
+                return None
+            known = self.piece(letters)
+        if not marks:
+            return known
+        after = self.known.get(marks)
+        return known + (self.piece(marks) if after is None else after)
+
+
+@cache
+def plain_words(path: str) -> PlainWords | None:
+    """For tokenizers that take letters and the marks after them for separate pieces."""
+    tokenizer = load_tokenizer(path)
+    plain = PlainWords(tokenizer)
+    right = all(plain.encode(w) == tokenizer.encode(w, add_special_tokens=False).ids for w in PROBES)
+    return plain if right else None
+
+
+def encode_words(path: str, words: list[str]) -> list[list[int]]:
+    """Token ids of each word; plain words skip the slow splitting of texts."""
+    plain = plain_words(path)
+    ids = list(map(plain.encode, words)) if plain else [None] * len(words)
+    others = [i for i, own in enumerate(ids) if own is None]
+    encoded = load_tokenizer(path).encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+    for i, e in zip(others, encoded, strict=True):
+        ids[i] = e.ids
+    return ids
+
+
+def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, and each text's number of ids.
 
     ``by_word`` encodes every distinct space-separated word once. That gives
@@ -45,13 +118,13 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[
     """
     texts = pc.fill_null(texts, "")
     if not by_word:
-        encoded = [e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        encoded = load_tokenizer(path).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        encoded = [e.ids for e in encoded]
         counts = np.array([len(e) for e in encoded], np.int64)
         return np.fromiter((i for e in encoded for i in e), np.uint32, counts.sum()), counts
     split = pc.ascii_split_whitespace(texts)
     words = pc.list_flatten(split).dictionary_encode()
-    each = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-    each = [e.ids for e in each]
+    each = encode_words(path, words.dictionary.to_pylist())
     sizes = np.array([len(e) for e in each], np.int64)
     known = np.fromiter((i for e in each for i in e), np.uint32, sizes.sum())
     word = words.indices.to_numpy()
@@ -84,11 +157,10 @@ def write_token_files(
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        width = 2 if max(load_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         shard, number, start = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
-            ids, counts = encode_texts(tokenizer, batch.column(1), by_word)
+        for batch in slices(batches, 1):
+            ids, counts = encode_texts(tokenizer_path, batch.column(1), by_word)
             ids = _with_end(ids, counts, end_id).astype(f"<u{width}")
             ends = np.cumsum(counts + 1)
             first = 0
@@ -131,7 +203,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                (row,) = batch.slice(i, 1).to_pylist()
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
                 ends = elias_fano.EliasFano(row["ends"]).all()
                 starts = np.concatenate([[0], ends[:-1]])

@@ -10,11 +10,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoplytics.llm import elias_fano, token_files
+from shoplytics.sources.tables import table_path
+from tests.conftest import data_dir
 from tests.llm.texts import documents, words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "It's  two's\tTHE end<|endoftext|>x", None, "", " \n ", "É é ́x a b a\x1cb a\x0bb ΑΣ Σ",
+    "Être ÊTRE être. GRÖSSE größe!! ﬁn e\u0301te ǅ ª ʰa ıI word.. ... don't. a.b the: ÇA,",
     "1234 ### $$$%% don't", words(30000, 3), "İstanbul ﬁ   x", "same", "same",
 ]
 
@@ -48,3 +51,10 @@ def test_round_trip(spark, scratch_dir, monkeypatch, by_word, block):
 def test_empty_table(spark, scratch_dir):
     token_files.write_token_files(documents(spark, []), f"{scratch_dir}/t", TOKENIZER, 2)
     assert token_files.read_documents(spark, f"{scratch_dir}/t").count() == 0
+
+
+def test_words_of_a_corpus(spark):
+    texts = spark.read.parquet(table_path(data_dir("sf0.001"), "documents")).select("text").toArrow().column(0).combine_chunks()
+    by_word, whole = (token_files.encode_texts(TOKENIZER, texts, by_word) for by_word in (True, False))
+    assert token_files.plain_words(TOKENIZER)
+    assert by_word[0].tolist() == whole[0].tolist() and by_word[1].tolist() == whole[1].tolist()
