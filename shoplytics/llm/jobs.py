@@ -30,7 +30,13 @@ END_ID = 2
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
 
 
+# Texts are long: ten thousand rows, the usual batch, can take a worker's whole memory.
+BATCH_BYTES = 8_000_000
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of ``data_dir``; the session then hands it to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -50,7 +50,7 @@ class _ByteLetters(dict):
 
 BYTE_LETTERS = _ByteLetters()
 MARKS = ".,!?;:"
-MAX_KNOWN = 250_000
+MAX_KNOWN = 100_000
 PROBES = ("the", "thing,", "Thing!!", "être", "größe.", "señor", "слово")
 
 
