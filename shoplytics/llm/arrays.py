@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def mounted(path: str) -> str:
@@ -52,6 +52,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Record
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # workers live on with other tasks
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitor
 # A block value shared by more fingerprints than this is dealt to several tasks.
 MAX_CELL = 50_000
 TRIE_STEP = 4
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 200_000
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -189,7 +189,7 @@ def _join_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         cells = np.concatenate([cells, batch.column(0).to_numpy()])
         codes = np.concatenate([codes, batch.column(1).to_numpy()])
         whole = np.searchsorted(cells, cells[-1]) if len(cells) else 0
-        if whole >= 200_000:
+        if whole >= MAX_PAIRS:
             yield _links(cells[:whole], codes[:whole], max_distance)
             cells, codes = cells[whole:], codes[whole:]
     if len(cells):
