@@ -176,6 +176,9 @@ def write_token_files(
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
                 first, number, start = last, number + 1, start + size
+        # The worker lives on with other tasks, which need the memory.
+        plain_words.cache_clear()
+        load_tokenizer.cache_clear()
 
     (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
