@@ -1,9 +1,11 @@
 """Demand forecast per product for stock planning.
 
 For each product, monthly units (by the calendar month of the order time)
-are fitted with a least-squares linear trend over the whole observed span,
+are fitted with a least-squares linear trend over the whole months observed,
 months without sales counting as zero, and projected ``horizon`` months
-past the last observed month, floored at zero.
+past the last of them, floored at zero. A first month without sales on its
+first day, or a last month without sales on its last day, is covered in part
+and left out, unless no whole month is left.
 
 The fit needs only five sums per product, so it is one aggregation over
 (product, month) totals: the zero months enter the closed-form sums
@@ -15,6 +17,8 @@ fit do not each rebuild the sales table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +29,20 @@ def monthly_product_units(sales: DataFrame) -> DataFrame:
     """Units per product and calendar month of the order time."""
     return sales.groupBy(
         "product", F.trunc(F.col("order_date").cast("date"), "month").alias("period")
-    ).agg(F.sum("quantity_ordered").cast("bigint").alias("units"))
+    ).agg(
+        F.sum("quantity_ordered").cast("bigint").alias("units"),
+        F.min(F.col("order_date").cast("date")).alias("first_day"),
+        F.max(F.col("order_date").cast("date")).alias("last_day"),
+    )
+
+
+def whole_months(first_day: dt.date, last_day: dt.date) -> tuple[dt.date, dt.date]:
+    """First days of the first and last month that the days from one to the other cover whole."""
+    first, last = first_day.replace(day=1), last_day.replace(day=1)
+    start = first if first_day == first else (first + dt.timedelta(days=31)).replace(day=1)
+    ends_month = (last_day + dt.timedelta(days=1)).day == 1
+    end = last if ends_month else (last - dt.timedelta(days=1)).replace(day=1)
+    return (start, end) if start <= end else (first, last)
 
 
 def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
@@ -36,7 +53,7 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     history_months int``. No rows when there are no sales.
     """
     monthly = sinks.checkpoint_table(monthly_product_units(sales), "product_month_units")
-    bounds = monthly.agg(F.min("period").alias("first"), F.max("period").alias("last")).first()
+    bounds = monthly.agg(F.min("first_day").alias("first"), F.max("last_day").alias("last")).first()
     if bounds is None or bounds["first"] is None:
         return monthly.select(
             "product",
@@ -47,7 +64,8 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
             F.lit(0.0).alias("mean_monthly_units"),
             F.lit(0).alias("history_months"),
         ).limit(0)
-    first, last = bounds["first"], bounds["last"]
+    first, last = whole_months(bounds["first"], bounds["last"])
+    monthly = monthly.where(F.col("period").between(first, last))
     span = (last.year - first.year) * 12 + (last.month - first.month) + 1
 
     t = F.months_between(F.col("period"), F.lit(first)).cast("double")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions import dates, metrics, months
 from shoplytics.operators import cleaning
 from shoplytics.operators.deliveries import delivered_files, lines_of_current_files
+from shoplytics.sources import sinks
 from shoplytics.sources.tables import TEXT_FIELDS
 
 
@@ -84,13 +85,15 @@ def find_malformed_dates(chosen: DataFrame) -> DataFrame:
 def find_duplicate_orders(staged: DataFrame) -> DataFrame:
     """Staged lines whose ``order_id`` occurs on two or more staged lines.
 
-    The repeated ids are found with a partially aggregated count and then
-    semi-joined back; adaptive skew handling splits a hot id's lines.
+    The repeated ids are found with a partially aggregated count, stored, and
+    then semi-joined back. Both sides of that join are plain shuffles, so
+    adaptive execution can split the lines of a very frequent id.
     """
     repeated = (
         staged.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1).select("order_id")
     )
+    repeated = sinks.checkpoint_table(repeated, "repeated order ids")
     return staged.join(repeated, "order_id", "left_semi").select(*staged.columns)
 
 

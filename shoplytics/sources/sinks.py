@@ -55,10 +55,13 @@ def publish_table(
 
     The new version becomes visible (as view ``name``, when given) only after
     the write has committed. Returns the published table, read back with the
-    column order and types of ``df``.
+    column order and types of ``df``. Rows are grouped by partition before
+    they are written, so the number of files follows the size of the data.
     """
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/{new_version()}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,23 +74,30 @@ def publish_table(
 SALES_WRITE_MODES = ("append", "replace_months")
 
 
-def write_sales_table(df: DataFrame, target: str, mode: str = "append") -> DataFrame:
+def write_sales_table(
+    df: DataFrame, target: str, mode: str = "append", months: Sequence[str] = ()
+) -> DataFrame:
     """Add monthly sales rows to the month-partitioned table at ``target``.
 
     ``append`` adds the rows, for loading months one at a time as they
     arrive. ``replace_months`` rewrites only the month partitions present in
     ``df`` (dynamic partition overwrite), for reloading a month that was
-    delivered again; other months stay as they are. Returns the whole table
-    read back with ``df``'s columns and types.
+    delivered again; other months stay as they are. Name the reloaded
+    ``months`` too: those without a row in ``df`` are emptied. Returns the
+    whole table read back with ``df``'s columns and types.
     """
     if mode not in SALES_WRITE_MODES:
         raise ValueError(f"mode must be one of {SALES_WRITE_MODES}, not {mode!r}")
-    writer = df.write.partitionBy("month")
+    writer = df.hint("rebalance", "month").write.partitionBy("month")
     if mode == "append":
         writer = writer.mode("append")
     else:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(target)
+    if mode == "replace_months" and months:
+        filled = {r[0] for r in df.select("month").distinct().collect()}  # month names
+        for month in sorted(set(months) - filled):
+            df.limit(0).drop("month").write.mode("overwrite").parquet(f"{target.rstrip('/')}/month={month}")
     return read_published(df.sparkSession, target, df)
 
 

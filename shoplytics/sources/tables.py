@@ -89,20 +89,28 @@ def read_monthly_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     The first line of each file is its header; header lines repeated inside
     the data stay as rows (with ``Order ID`` in ``order_id``) for the
-    cleaning steps to count and drop. ``extra_field`` holds the first field
-    beyond the sixth, so a line wider than the header (an unquoted address
-    split at its commas) is visible instead of silently cut. ``path``
-    records the source file, so the month can be taken from its name.
+    cleaning steps to count and drop. A line with more fields than the header
+    has an unquoted address with commas; the address then is all of the line
+    after the fifth field. ``path`` records the source file, so the month can
+    be taken from its name.
     """
     schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in TEXT_FIELDS]
-        + [T.StructField("extra_field", T.StringType())]
+        [T.StructField(c, T.StringType()) for c in [*TEXT_FIELDS, "wide_line"]]
     )
+    after_fifth = r'(?s)^(?:(?:"(?:[^"\\]|\\.|"")*"|[^,]*),){5}(.*)$'
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("columnNameOfCorruptRecord", "wide_line")
+        .option("columnPruning", False)  # lines are wide by all their fields
         .csv(paths)
     )
-    return df.withColumn("path", F.col("_metadata.file_path"))
+    address = F.when(
+        F.col("wide_line").isNotNull() & F.col("purchase_address").isNotNull(),
+        F.regexp_extract("wide_line", after_fifth, 1),
+    ).otherwise(F.col("purchase_address"))
+    return df.withColumns({"path": F.col("_metadata.file_path"), "purchase_address": address}).drop(
+        "wide_line"
+    )

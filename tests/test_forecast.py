@@ -23,7 +23,7 @@ def test_trend_matches_polyfit_with_zero_months(spark):
     # Product A sells 2, 4, 6 units in three consecutive months; product B only
     # in the first and last of four months, so two months count as zero.
     rows = [
-        ("A", 2, dt.datetime(2024, 1, 3)), ("A", 4, dt.datetime(2024, 2, 3)),
+        ("A", 2, dt.datetime(2024, 1, 1)), ("A", 4, dt.datetime(2024, 2, 3)),
         ("A", 3, dt.datetime(2024, 3, 3)), ("A", 3, dt.datetime(2024, 3, 9)),
         ("B", 5, dt.datetime(2024, 1, 10)), ("B", 1, dt.datetime(2024, 4, 30, 23, 59)),
     ]
@@ -48,8 +48,18 @@ def test_holdout_beats_mean_on_trending_series(spark):
     # A steadily growing product: fitting months 1-5 must predict month 6
     # better than the plain monthly mean would.
     units = [10, 12, 14, 16, 18, 20]
-    rows = [("G", u, dt.datetime(2024, m + 1, 15)) for m, u in enumerate(units)]
+    days = [1, 15, 15, 15, 31, 15]
+    rows = [("G", u, dt.datetime(2024, m + 1, d)) for m, (u, d) in enumerate(zip(units, days, strict=True))]
     fit = forecast.product_demand_forecast(_sales(spark, rows[:-1]), horizon=1).first()
     mean_error = abs(sum(units[:-1]) / 5 - units[-1])
     assert abs(fit["forecast_units"] - units[-1]) < mean_error
     assert abs(fit["forecast_units"] - 20.0) < 1e-9
+
+
+def test_partly_covered_months_at_the_edges_are_left_out(spark):
+    # Twelve whole months with stray sales in the month before and after.
+    rows = [("A", 99, dt.datetime(2023, 12, 31, 22)), ("A", 99, dt.datetime(2025, 1, 1, 3))]
+    rows += [("A", 10, dt.datetime(2024, m, 1)) for m in range(1, 13)] + [("A", 0, dt.datetime(2024, 12, 31))]
+    got = forecast.product_demand_forecast(_sales(spark, rows), horizon=1).first()
+    assert (got["history_months"], got["forecast_month"]) == (12, dt.date(2025, 1, 1))
+    assert abs(got["forecast_units"] - 10) < 1e-9

@@ -26,19 +26,19 @@ def test_read_monthly_csv_keeps_text_and_headers(spark, scratch_dir):
     path = os.path.join(scratch_dir, "Sales_March.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n")
-        fh.write('176558,USB-C Charging Cable,2,11.95,04/19/19 08:46,"917 1st St, Dallas, TX 75001"\n')
+        fh.write('"A-1",Paper Lamp,2,7.25,03/02/24 10:15,"5 Mill Lane, Northby, ZZ 00001"\n')
         fh.write("Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n")
         fh.write(",,,,,\n")
-        fh.write("176559,Bose Headphones,1,99.99,04/07/19 22:30,682 Chestnut St, Boston, MA 02215\n")
+        fh.write('A-2,"Lamp, tall",1,31.00,03/05/24 18:40,8 Quay Road, Apt 3, Southby, ZZ 00002\n')
     rows = read_monthly_csv(spark, path).select(
-        "order_id", "quantity_ordered", "purchase_address", "extra_field",
+        "order_id", "quantity_ordered", "purchase_address",
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file"),
     ).collect()
-    assert rows[0]["purchase_address"] == "917 1st St, Dallas, TX 75001"
+    assert rows[0]["purchase_address"] == "5 Mill Lane, Northby, ZZ 00001"
     assert rows[0]["quantity_ordered"] == "2"
     assert rows[1]["order_id"] == "Order ID"
-    assert rows[-1]["extra_field"] == " Boston"
-    assert [r["extra_field"] for r in rows[:-1]] == [None, None, None]
+    assert rows[-1]["purchase_address"] == "8 Quay Road, Apt 3, Southby, ZZ 00002"
+    assert len(rows) == 4
     assert {r["file"] for r in rows} == {"Sales_March.csv"}
 
 
@@ -100,3 +100,19 @@ def test_normalize_tag_and_consolidate(spark):
     both = consolidate_months({"January": raw, "February": snake})
     assert sorted(r["month"] for r in both.collect()) == ["February", "January"]
     assert [r["month"] for r in preview_rows(both, ["month", "order_id"], 1).collect()] == ["February"]
+
+
+def test_reloaded_months_without_rows_are_emptied(spark, scratch_dir):
+    sales = _sales(spark)
+    target = os.path.join(scratch_dir, "sales_by_month")
+    sinks.write_sales_table(sales, target)
+    none = sales.limit(0)
+    left = sinks.write_sales_table(none, target, mode="replace_months", months=["January"])
+    assert left.filter("month = 'January'").count() == 0
+    assert left.count() == sales.filter("not month <=> 'January'").count()
+
+
+def test_partitions_are_written_as_few_files(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "concat('m', id % 12) month")
+    sinks.publish_table(rows, scratch_dir, partition_by=["month"])
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(scratch_dir) for f in files) == 12
