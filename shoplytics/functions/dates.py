@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # M/D/YY H:MM with one- or two-digit month, day and hour.
 _ORDER_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
+# YYYY-MM-DD HH:MM.
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 # White space trimmed from both ends (a trailing space or newline is common).
-_WHITE_SPACE = " \t\n\r\f\u000b"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Exactly NN/NN/NN NN:NN with nothing before or after, not even a newline.
 _STRICT_SHAPE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
@@ -31,7 +33,7 @@ def parse_order_time(text: Column) -> Column:
     move it. The fields come from one ``split`` of the checked text, which
     keeps the generated code small.
     """
-    trimmed = F.trim(text, F.lit(_WHITE_SPACE))
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
     fields = F.split(trimmed, "[/ :]")
 
     def field(i: int) -> Column:
@@ -41,3 +43,11 @@ def parse_order_time(text: Column) -> Column:
     year = yy + F.when(yy < CENTURY_PIVOT, 2000).otherwise(1900)
     parsed = F.try_make_timestamp_ntz(year, field(1), field(2), field(4), field(5), F.lit(0))
     return F.when(trimmed.rlike(_ORDER_TIME), parsed)
+
+
+def parse_iso_time(text: Column) -> Column:
+    """Parse ``YYYY-MM-DD HH:MM`` into ``timestamp_ntz``; anything else gives null."""
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
+    fields = F.split(trimmed, "[- :]")
+    parsed = F.try_make_timestamp_ntz(*[F.element_at(fields, i).cast("int") for i in range(1, 6)], F.lit(0))
+    return F.when(trimmed.rlike(_ISO_TIME), parsed)

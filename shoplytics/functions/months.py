@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The twelve English month names in calendar order.
@@ -45,3 +45,9 @@ def calendar_sort_key(month: Column) -> Column:
 def month_name_of(ts: Column) -> Column:
     """Full English month name of a timestamp or date."""
     return F.date_format(ts, "MMMM")
+
+
+def months_present(df: DataFrame) -> list[str]:
+    """The month names (at most twelve) in ``df``'s ``month`` column, in calendar order."""
+    found = {r["month"] for r in df.select("month").distinct().collect()}
+    return [m for m in MONTH_NAMES if m in found]

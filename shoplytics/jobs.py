@@ -18,11 +18,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.functions.labels import load_rules
+from shoplytics.operators import standardize
 from shoplytics.plans import (
-    exports, forecast, geography, pipeline, products, quality, revenue, temporal,
+    baskets, changes, customers, exports, forecast, geography, pipeline, products, quality, revenue, temporal,
 )
 from shoplytics.sources import sinks
-from shoplytics.sources.tables import read_feed_files, read_label_rules, read_order_lines
+from shoplytics.sources.tables import (
+    read_feed_files, read_label_rules, read_order_accounts, read_order_lines,
+)
 from shoplytics.streaming import reload
 
 
@@ -91,6 +94,11 @@ def dedupe_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.dedupe_exact_copies(staged(spark, data_dir))
 
 
+def standardize_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines without copies, with one spelling per product, typed times and address parts."""
+    return standardize.standardize_sales_lines(dedupe_exact_copies(spark, data_dir))
+
+
 def reload_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load deliveries month of arrival by month of arrival into ``sales_by_month``.
 
@@ -288,6 +296,34 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.product_demand_forecast(sales(spark, data_dir))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(sales(spark, data_dir))
+
+
+def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_pairs_bought_together(staged(spark, data_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.revenue_change_drivers(sales(spark, data_dir))
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.sales_anomalies(sales(spark, data_dir))
+
+
+# --- customers ---------------------------------------------------------------
+
+def customer_buying_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_buying_patterns(
+        dedupe_exact_copies(spark, data_dir), read_order_accounts(spark, data_dir)
+    )
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(sales(spark, data_dir), read_order_accounts(spark, data_dir))
+
+
 # --- geography -------------------------------------------------------------
 
 def state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions import months
 from shoplytics.sources import sinks
 
 
@@ -100,3 +101,61 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
         )
         .orderBy("product", "horizon")
     )
+
+
+def trend_weights(n: int) -> list[float]:
+    """Weights of ``n`` values in the next value of their least-squares line.
+
+    A line's next value is a weighted sum of the values it was fitted to, and
+    the weights depend on their number only. They sum to 1.
+    """
+    middle = (n - 1) / 2
+    spread = sum((t - middle) ** 2 for t in range(n))
+    return [1 / n + ((n - middle) * (t - middle) / spread if spread else 0.0) for t in range(n)]
+
+
+def forecast_accuracy(sales: DataFrame) -> DataFrame:
+    """The trend forecast tried on past months, beside the units really sold.
+
+    Each month present after the first is forecast from the months present
+    before it, for every product sold in one of them: a least-squares line,
+    floored at zero, as in :func:`product_demand_forecast`. Here months are
+    those of the delivered files. ``previous_units``, the month before, shows
+    what simply repeating last month would have given.
+    """
+    monthly = sales.filter(F.col("month").isNotNull()).groupBy("product", "month").agg(
+        F.sum("quantity_ordered").cast("bigint").alias("units")
+    )
+    monthly = sinks.checkpoint_table(monthly, "units per product and month")
+    present = months.months_present(monthly)
+
+    def units(i: int):
+        return F.col(f"units_{i}")
+
+    def trial(i: int):
+        fitted = sum((units(t) * F.lit(w) for t, w in enumerate(trend_weights(i))), F.lit(0.0))
+        earlier = sum((units(t) for t in range(i)), F.lit(0))
+        return F.struct(
+            F.lit(present[i]).alias("month"), units(i).alias("actual_units"),
+            units(i - 1).alias("previous_units"),
+            F.round(F.greatest(fitted, F.lit(0.0)), 6).alias("forecast_units"), (earlier > 0).alias("sold_before"),
+        )
+
+    if len(present) < 2:
+        return monthly.limit(0).select(
+            "month", "product", F.col("units").alias("actual_units"), F.col("units").alias("previous_units"),
+            F.lit(0.0).alias("forecast_units"), F.lit(0.0).alias("error"),
+        )
+    per_product = monthly.groupBy("product").agg(*[
+        F.coalesce(F.sum(F.when(F.col("month") == m, F.col("units"))), F.lit(0).cast("bigint")).alias(f"units_{i}")
+        for i, m in enumerate(present)
+    ])
+    trials = per_product.select("product", F.inline(F.array(*[trial(i) for i in range(1, len(present))])))
+    return (
+        trials.filter("sold_before")
+        .select(
+            "month", "product", "actual_units", "previous_units", "forecast_units",
+            F.round(F.col("forecast_units") - F.col("actual_units"), 6).alias("error"),
+        )
+        .orderBy(months.calendar_sort_key(F.col("month")), "product")
+    )

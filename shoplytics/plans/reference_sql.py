@@ -620,6 +620,141 @@ FROM s GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
+_COPIES_REMOVED = _BASE + """
+, lines AS (
+  SELECT min(file_id * 1000000000 + line_no) AS place, order_id, product, quantity_ordered, price_each,
+         order_date, purchase_address, month
+  FROM staged GROUP BY ALL
+)
+"""
+
+_LINE_TIME = rf"""
+CASE WHEN regexp_matches(order_date, '{_TIME_RE}')
+     THEN try_strptime(trim(order_date, E' \t\n\r\f\v'), '%m/%d/%y %H:%M') END
+"""
+
+CUSTOMER_BUYING_PATTERNS = _COPIES_REMOVED + f"""
+, c AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity_ordered) AS BIGINT) AS units,
+         sum(quantity_ordered * price_each) AS revenue,
+         CAST(sum(quantity_ordered * CAST(price_each * 100 AS BIGINT)) AS BIGINT) AS cents,
+         min({_LINE_TIME}) AS first_order, max({_LINE_TIME}) AS last_order
+  FROM lines JOIN order_accounts USING (order_id) WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, orders, units, revenue, {_ratio("units * 100", "orders", 2)} AS units_per_order,
+       {_ratio("cents", "orders", 2)} AS revenue_per_order, first_order, last_order
+FROM c
+"""
+
+CUSTOMER_RETENTION = _BASE + f"""
+, o AS (
+  SELECT customer_id, date_trunc('month', order_date) AS month, quantity_ordered * price_each AS amount,
+         date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort
+  FROM sales JOIN order_accounts USING (order_id) WHERE customer_id IS NOT NULL
+), cells AS (
+  SELECT CAST(cohort AS DATE) AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since,
+         count(DISTINCT customer_id) AS customers, count(*) AS orders, sum(amount) AS revenue
+  FROM o GROUP BY 1, 2
+), joined AS (SELECT cohort, customers AS size FROM cells WHERE months_since = 0)
+SELECT cohort, months_since, customers, orders, revenue,
+       {_ratio("customers * 10000", "size", 2)} AS percent
+FROM cells JOIN joined USING (cohort) ORDER BY cohort, months_since
+"""
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER = _BASE + """
+, held AS (SELECT DISTINCT order_id, product FROM staged WHERE order_id <> '')
+, n AS (SELECT product, count(*) AS orders FROM held GROUP BY product)
+, pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2
+)
+SELECT product_a, product_b, pairs.orders, na.orders AS orders_a, nb.orders AS orders_b
+FROM pairs JOIN n na ON na.product = product_a JOIN n nb ON nb.product = product_b
+"""
+
+REVENUE_CHANGE_DRIVERS = _BASE + f"""
+, months AS (
+  SELECT month, lag(month) OVER (ORDER BY {_MONTH_NO}) AS month_before
+  FROM (SELECT DISTINCT month FROM s WHERE month IS NOT NULL)
+), totals AS (
+  SELECT month, product, CAST(sum(quantity_ordered) AS BIGINT) AS units, CAST(sum(cents) AS BIGINT) AS c
+  FROM s WHERE month IS NOT NULL GROUP BY 1, 2
+), cells AS (
+  SELECT m.month, m.month_before, t.product FROM months m JOIN totals t ON t.month = m.month OR t.month = m.month_before
+  WHERE m.month_before IS NOT NULL GROUP BY ALL
+), both_months AS (
+  SELECT cells.month, cells.product, coalesce(a.units, 0) AS un, coalesce(a.c, 0) AS cn,
+         coalesce(b.units, 0) AS ub, coalesce(b.c, 0) AS cb
+  FROM cells LEFT JOIN totals a ON a.month = cells.month AND a.product = cells.product
+       LEFT JOIN totals b ON b.month = month_before AND b.product = cells.product
+), effects AS (
+  SELECT *, CAST((cn - cb) AS DECIMAL(18,0)) * 0.01 AS revenue_change,
+         CASE WHEN un > 0 AND ub > 0 THEN {_ratio("(CAST(cn AS HUGEINT) * ub - CAST(un AS HUGEINT) * cb)", "ub", 2)}
+              ELSE 0 END AS price_effect
+  FROM both_months
+)
+SELECT month, product, un - ub AS units_change, revenue_change,
+       revenue_change - price_effect AS volume_effect, price_effect
+FROM effects ORDER BY {_MONTH_NO}, product
+"""
+
+SALES_ANOMALIES = _BASE + """
+, d AS (
+  SELECT product, CAST(order_date AS DATE) AS day, CAST(sum(quantity_ordered) AS BIGINT) AS units FROM s GROUP BY 1, 2
+), w AS (
+  SELECT *, count(*) OVER b AS days, avg(units) OVER b AS expected, stddev_samp(units) OVER b AS deviation
+  FROM d WINDOW b AS (PARTITION BY product ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT product, day, units, expected, deviation FROM w
+WHERE days = 28 AND abs(units - expected) > 3 * deviation + 1e-9
+"""
+
+FORECAST_ACCURACY = _BASE + f"""
+, months AS (
+  SELECT month, row_number() OVER (ORDER BY {_MONTH_NO}) AS t
+  FROM (SELECT DISTINCT month FROM s WHERE month IS NOT NULL)
+), grid AS (
+  SELECT p.product, m.month, m.t, CAST(coalesce(sum(s.quantity_ordered), 0) AS BIGINT) AS units
+  FROM (SELECT DISTINCT product FROM s WHERE month IS NOT NULL) p CROSS JOIN months m
+       LEFT JOIN s ON s.product = p.product AND s.month = m.month
+  GROUP BY ALL
+), fitted AS (
+  SELECT *, sum(units) OVER e AS sold, lag(units) OVER (PARTITION BY product ORDER BY t) AS previous_units,
+         avg(units) OVER e AS middle, coalesce(regr_slope(units, t) OVER e, 0) AS slope, avg(t) OVER e AS mid_t
+  FROM grid WINDOW e AS (PARTITION BY product ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT month, product, units AS actual_units, previous_units,
+       round(greatest(middle + CASE WHEN t > 2 THEN slope * (t - mid_t) ELSE 0 END, 0), 6) AS forecast_units,
+       round(greatest(middle + CASE WHEN t > 2 THEN slope * (t - mid_t) ELSE 0 END, 0) - units, 6) AS error
+FROM fitted WHERE t > 1 AND sold > 0 ORDER BY {_MONTH_NO}, product
+"""
+
+STANDARDIZE_SALES_LINES = _COPIES_REMOVED + rf"""
+, tidy AS (
+  SELECT *, trim(regexp_replace(product, '[ \t\n\r\f\v]+', ' ', 'g')) AS name,
+         list_transform(string_split(purchase_address, ','), lambda x: trim(x, E' \t\n\r\f\v')) AS a
+  FROM lines
+), spelled AS (
+  SELECT lower(name) AS k, name AS spelling FROM tidy GROUP BY name
+  QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY count(*) DESC, name) = 1
+), pieces AS (
+  SELECT *, regexp_matches(a[-1], '^[A-Z]{{2}}([ \t\n\r\f\v]+[0-9]{{5}})?$') AND len(a) >= 3 AS whole,
+         regexp_extract(a[-1], '(?:^|[ \t\n\r\f\v])([A-Z]{{2}})(?:[ \t\n\r\f\v]+([0-9]{{5}}))?$', ['st', 'zip']) AS sz,
+         a[-2] AS city
+  FROM tidy JOIN spelled ON lower(name) = k
+)
+SELECT place // 1000000000 AS file_id, place % 1000000000 AS line_no, order_id, spelling AS product,
+       quantity_ordered, price_each, month,
+       coalesce({_LINE_TIME}, CASE WHEN regexp_full_match(trim(order_date, E' \t\n\r\f\v'),
+                '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(trim(order_date, E' \t\n\r\f\v'), '%Y-%m-%d %H:%M') END) AS order_time,
+       CASE WHEN whole THEN array_to_string(a[:-3], ', ') END AS street,
+       CASE WHEN whole THEN {_CITY_NORM} END AS city,
+       nullif(sz.st, '') AS state, nullif(sz.zip, '') AS zip_code
+FROM pieces
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {

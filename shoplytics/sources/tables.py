@@ -29,6 +29,11 @@ FEED_FILES_SCHEMA = T.StructType([
     T.StructField("delivered_at", T.TimestampNTZType()),
 ])
 
+ORDER_ACCOUNTS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("customer_id", T.LongType()),
+])
+
 LABEL_RULES_SCHEMA = T.StructType([
     T.StructField("rule_id", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -84,6 +89,11 @@ def read_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LABEL_RULES_SCHEMA).parquet(table_path(data_dir, "label_rules"))
 
 
+def read_order_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer of each order placed under an account."""
+    return spark.read.schema(ORDER_ACCOUNTS_SCHEMA).parquet(table_path(data_dir, "order_accounts"))
+
+
 def read_monthly_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read monthly ``sales_<month>.csv`` files with every field as text.
 
@@ -91,19 +101,25 @@ def read_monthly_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     the data stay as rows (with ``Order ID`` in ``order_id``) for the
     cleaning steps to count and drop. A line with more fields than the header
     has an unquoted address with commas; the address then is all of the line
-    after the fifth field. ``path`` records the source file, so the month can
+    after the fifth field. Quoted fields may hold line breaks and doubled
+    quotes; nothing between two commas is null, ``""`` the empty text.
+    ``path`` records the source file, so the month can
     be taken from its name.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [*TEXT_FIELDS, "wide_line"]]
     )
-    after_fifth = r'(?s)^(?:(?:"(?:[^"\\]|\\.|"")*"|[^,]*),){5}(.*)$'
+    after_fifth = r'(?s)^(?:(?:"(?:[^"]++|"")*+"|[^,]*+),){5}(.*)$'
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .option("columnNameOfCorruptRecord", "wide_line")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", "\u0000")  # so that "" stays an empty text and nothing is null
         .option("columnPruning", False)  # lines are wide by all their fields
         .csv(paths)
     )

@@ -9,7 +9,7 @@ import duckdb
 
 from shoplytics.sources.tables import table_path
 
-RAW_TABLES = ("order_lines", "feed_files", "label_rules")
+RAW_TABLES = ("order_lines", "feed_files", "label_rules", "order_accounts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

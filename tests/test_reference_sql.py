@@ -17,7 +17,7 @@ ORDERED = {
     "product_month_units", "product_analysis", "abc_analysis", "weekday_summary",
     "export_monthly_summary", "export_product_analysis", "monthly_growth", "order_value_trend",
     "months_by_revenue", "monthly_summary_all_lines", "top_products_per_city", "daily_revenue", "revenue_moving_average",
-    "state_month_revenue", "repeat_addresses", "order_size_distribution",
+    "state_month_revenue", "repeat_addresses", "order_size_distribution", "customer_retention", "revenue_change_drivers", "forecast_accuracy",
 }
 
 QUERIES = sorted(reference_sql.all_queries())
