@@ -9,6 +9,7 @@ storage that Spark writes to will do.
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -98,6 +99,19 @@ def plain_words(path: str) -> PlainWords | None:
     return plain if right else None
 
 
+def free_tokenizers() -> None:
+    """Forget the tokenizers and give their memory back to the system.
+
+    A worker lives on with other tasks, which need the memory.
+    """
+    plain_words.cache_clear()
+    load_tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def encode_words(path: str, words: list[str]) -> list[list[int]]:
     """Token ids of each word; plain words skip the slow splitting of texts."""
     plain = plain_words(path)
@@ -176,9 +190,7 @@ def write_token_files(
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
                 first, number, start = last, number + 1, start + size
-        # The worker lives on with other tasks, which need the memory.
-        plain_words.cache_clear()
-        load_tokenizer.cache_clear()
+        free_tokenizers()
 
     (
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
