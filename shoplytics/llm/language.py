@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,25 +56,25 @@ def train(
     label_col: str = "lang",
     text_col: str = "text",
     sample: int = 20_000,
-    min_share: float = 0.001,
+    min_rows: int = 5,
 ) -> LanguageModel:
     """Fit a trigram model to labelled texts.
 
-    Uses about ``sample`` rows, chosen by a hash of their text, and all rows if
-    there are fewer. Rows without label or text are left out, and so are labels
-    with under ``min_share`` of the labelled rows.
+    Uses about ``sample`` rows of each label, chosen by a hash of their text, and
+    all its rows if there are fewer, so a rare language is fitted however many
+    texts the others have. Rows without label or text are left out, and so are
+    labels with under ``min_rows`` rows: smoothing would outweigh their text.
     """
     labelled = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where(
         F.col("label").isNotNull() & F.col("text").isNotNull()
     )
-    sizes = labelled.groupBy("label").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    # At most 1 / min_share labels.
-    languages = sorted(r[0] for r in sizes.where(F.col("count") >= min_share * total).select("label").collect())
-    chosen = labelled.where(F.col("label").isin(languages)) if languages else labelled.limit(0)
-    if total > sample:
-        draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-        chosen = chosen.where(draw < sample / total)
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("n"), F.min(draw).alias("least"))
+    # The least draw is always in, so many copies of one text cannot leave a label empty.
+    limits = {r.label: max(sample / r.n, r.least) for r in sizes.where(F.col("n") >= min_rows).collect()}
+    languages = sorted(limits)
+    limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
+    chosen = labelled.where(draw <= F.try_element_at(limit, F.col("label"))) if limits else labelled.limit(0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -89,9 +90,10 @@ def train(
             )
 
     counts = np.full((TRIGRAMS, len(languages)), 0.5)
-    rows = chosen.mapInArrow(count, "label string, place long, n long").groupBy("label", "place").agg(F.sum("n"))
-    for label, place, n in rows.collect():  # at most TRIGRAMS rows a language
-        counts[place, languages.index(label)] += n
+    rows = chosen.mapInArrow(count, "label string, place long, n long").groupBy("label", "place").agg(F.sum("n").alias("n"))
+    found = rows.toArrow()  # at most TRIGRAMS rows a language
+    column = pc.index_in(found["label"], pa.array(languages, pa.string())).to_numpy()
+    counts[found["place"].to_numpy(), column] += found["n"].to_numpy()
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 

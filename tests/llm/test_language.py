@@ -35,6 +35,21 @@ def test_evidence_decides_short_texts(spark):
     assert answers == {1: "de", 2: "en", 3: "en", 4: None, 5: None, 6: None, 7: "de"}
 
 
+def test_rare_languages_are_kept(spark):
+    # Invented sentences: 20 in one language beside 30,000 in another, and a label of copies.
+    common = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("the thing with the other thing "), "id").alias("text"), F.lit("en").alias("lang")
+    )
+    rare = [(i, f"der die das und nicht auch {i}", "de") for i in range(20)]
+    rare += [(i, "questo non era ancora della", "it") for i in range(300)]
+    docs = common.unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    model = language.train(docs, sample=100)
+    assert model.languages == ["de", "en", "it"]
+    asked = spark.createDataFrame([("das und nicht die",), ("with the other",), ("non era della",)], "text string")
+    found = {r.text: r.language for r in language.identify(asked, model).collect()}
+    assert found == {"das und nicht die": "de", "with the other": "en", "non era della": "it"}
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "text", None, "x", 1)], SCHEMA)
     (row,) = language.identify(docs, language.train(docs)).collect()
