@@ -30,6 +30,8 @@ LOOSE = {
     "ip": re.compile(r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b"),
     "phone": re.compile(r"(?<![+0-9.-])(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
 }
+# A dot of a loose e-mail address, written out or not.
+DOT = re.compile(r" ?(?:\.|[\[(]dot[\])]) ?")
 
 # Words before a span that speak for its kind, and words that speak against any.
 CONTEXT = {
@@ -84,7 +86,8 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans of the patterns that need more proof."""
-    wanted = {"email": "at)" in text or "at]" in text.lower(), "ip": text.count(":") > 6, "phone": True}
+    lower = text.lower()
+    wanted = {"email": "at)" in lower or "at]" in lower, "ip": text.count(":") > 6, "phone": True}
     return [
         (KINDS.index(kind), *m.span()) for kind, p in LOOSE.items() if wanted[kind] for m in p.finditer(text)
     ]
@@ -95,7 +98,7 @@ def votes_on(text: str, kind: int, start: int, end: int, strict: bool) -> list[i
     name, span = KINDS[kind], text[start:end]
     digits = digits_of(span)
     if name == "email":
-        known = span.lower().rstrip(")]").replace(" ", ".").rsplit(".", 1)[-1] in TOP_DOMAINS
+        known = DOT.sub(".", span.lower()).rsplit(".", 1)[-1] in TOP_DOMAINS
     elif name == "ip":
         known = ":" in span or 0 < int(span.split(".")[0][-3:]) < 224
     else:

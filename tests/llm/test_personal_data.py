@@ -64,6 +64,17 @@ def test_context_decides_on_loose_spans(spark):
     assert not any(found[i] for i in range(160, 220))
 
 
+def test_spelled_out_addresses(spark):
+    forms = ["NAME (AT) HOST (DOT) COM", "name[at]host[dot]com", "name (at) host.com", "Name[At]mail.host(Dot)org"]
+    for form in forms:
+        (span,) = personal_data.propose(f"see {form}")
+        assert (span["start"], span["end"]) == (4, 4 + len(form)), form
+        assert span["votes"] // 3 % 3 == 2, form  # the gazetteer knows the top-level domain
+    texts = [f"mail: a{i}@b.com" for i in range(100)] + [f"mail: {form}" for form in forms]
+    rows = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert all(len(r.spans) == 1 for r in rows)
+
+
 def test_estimate_trusts_labelers_that_agree():
     # Two labelers agree; the third votes at random.
     votes = np.array([[a, a, b] for a in (0, 2) for b in (0, 2)])
