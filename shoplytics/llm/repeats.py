@@ -1,16 +1,18 @@
-"""Removing long passages that repeat, with a sparse suffix array.
-
-A passage repeats if a string of ``length`` bytes starts at two places. Sorting
-the suffixes at all places would take hundreds of times the corpus, so only
-anchors are sorted: of every window of ``length`` bytes, the ``LEAD`` leading
-bytes at one place chosen by content. Equal windows have equal anchors at equal
-distance. All neighbouring windows with one anchor form a run.
-
-Anchors are range-partitioned by their leading bytes at splitters that Spark
-samples, sorted within each partition and compared with their neighbours, also
-across partition borders. A run whose whole stretch of text equals a
-neighbour's repeats as a whole. Where only the leading bytes are equal, the
-stretches are brought together and their windows are sorted and compared.
+"""Removing long passages that repeat, by hashes at anchors chosen by content.
+
+A passage repeats if a string of ``length`` bytes starts at two places. A suffix
+array would sort a row with its leading ``length`` bytes for every byte of the
+corpus, so only anchors are compared: of every window of ``length`` bytes, the
+``LEAD`` bytes at one place chosen by content. Equal windows have equal anchors
+at equal distance. All neighbouring windows with one anchor form a run.
+
+Runs are range-partitioned and sorted by two 64-bit hashes, of the anchor and of
+the run's whole stretch of text, at splitters that Spark samples. The order has
+no meaning but to bring equal hashes together; runs are compared with their
+neighbours, also across partition borders. A run whose stretch has the same hash
+as a neighbour's repeats as a whole. Where only the anchors are equal, the
+stretches are brought together and the hashes of their windows are compared.
+Different texts with one hash would count as equal.
 """
 
 from __future__ import annotations
@@ -98,9 +100,9 @@ def _marks(rows: pa.RecordBatch, kind: int, chosen: np.ndarray, part: int) -> pa
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark runs by their neighbours in the order of leading bytes and stretch."""
+    """Mark runs by their neighbours in the order of the hashes of anchor and stretch."""
     part, held = TaskContext.get().partitionId(), None
-    ahead = (None, None)  # leading bytes and stretch of the row before the held batch
+    ahead = (None, None)  # hashes of anchor and stretch of the row before the held batch
 
     def compare(rows: pa.RecordBatch, before: tuple, after: tuple) -> Iterator[pa.RecordBatch]:
         lead, stretch = rows.column(0).to_numpy(), rows.column(1).to_numpy()
