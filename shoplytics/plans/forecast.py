@@ -5,7 +5,8 @@ are fitted with a least-squares linear trend over the whole months observed,
 months without sales counting as zero, and projected ``horizon`` months
 past the last of them, floored at zero. A first month without sales on its
 first day, or a last month without sales on its last day, is covered in part
-and left out, unless no whole month is left.
+and left out, unless no whole month is left. A product sold only in months
+left out has no units to project, so its forecast is zero.
 
 The fit needs only five sums per product, so it is one aggregation over
 (product, month) totals: the zero months enter the closed-form sums
@@ -66,11 +67,10 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
             F.lit(0).alias("history_months"),
         ).limit(0)
     first, last = whole_months(bounds["first"], bounds["last"])
-    monthly = monthly.where(F.col("period").between(first, last))
     span = (last.year - first.year) * 12 + (last.month - first.month) + 1
 
     t = F.months_between(F.col("period"), F.lit(first)).cast("double")
-    y = F.col("units").cast("double")
+    y = F.when(F.col("period").between(first, last), F.col("units")).otherwise(0).cast("double")
     sums = monthly.groupBy("product").agg(F.sum(y).alias("sy"), F.sum(t * y).alias("sty"))
 
     n = float(span)

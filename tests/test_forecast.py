@@ -63,3 +63,13 @@ def test_partly_covered_months_at_the_edges_are_left_out(spark):
     got = forecast.product_demand_forecast(_sales(spark, rows), horizon=1).first()
     assert (got["history_months"], got["forecast_month"]) == (12, dt.date(2025, 1, 1))
     assert abs(got["forecast_units"] - 10) < 1e-9
+
+
+def test_products_of_the_running_month_are_kept(spark):
+    # New is sold only in a month that is covered in part.
+    rows = [("Old", 10, dt.datetime(2024, m, 1)) for m in range(1, 5)] + [("New", 7, dt.datetime(2024, 4, 2))]
+    got = forecast.product_demand_forecast(_sales(spark, rows), horizon=1).collect()
+    assert [(r["product"], r["forecast_month"], r["history_months"]) for r in got] == [
+        (p, dt.date(2024, 4, 1), 3) for p in ("New", "Old")
+    ]
+    assert [round(r["forecast_units"], 9) for r in got] == [0, 10]
