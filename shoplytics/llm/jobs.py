@@ -16,6 +16,7 @@ from shoplytics.llm import (
     language,
     mixing,
     ngram_model,
+    quality,
     repeats,
     simhash,
     token_files,
@@ -161,3 +162,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train(docs, labels.where(~held_out))
+    return quality.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= quality.CUT_SCORE).cast("int").alias("predicted"),
+    )
