@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import (
     decontamination,
+    divergence,
     language,
     mixing,
     ngram_model,
@@ -175,3 +176,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.CUT_SCORE).cast("int").alias("predicted"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
