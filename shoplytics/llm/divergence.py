@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import groupby
+from itertools import count, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -30,67 +30,99 @@ SCALE = 1_000_000_000
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 # Postings that a task holds in memory, and pairs of sources that it compares at once.
-BLOCK_POSTINGS = 400_000
+BLOCK_POSTINGS = 1_000_000
 BLOCK_PAIRS = 1_000_000
 MERGE_ROWS = 4_096
 SHARDS_PER_PARTITION = 4
 
-TERM_BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-POSTING = ("lang", "term", "source")
-RUN_SCHEMA = pa.schema(
-    [("shard", pa.int32())] + [(c, pa.string()) for c in POSTING] + [("n", pa.int64()), ("docs", pa.int64())]
-)
+# Each byte of a text as it counts in terms: A-Z in lower case, and other ASCII characters as spaces.
+TERM_BYTES = np.array([c if c > 127 or chr(c).isalpha() else 32 for c in range(256)], np.uint8)
+TERM_BYTES[65:91] += 32
+
+# A run holds the terms of one shard in order: keys are languages and terms with KEY_BREAK between
+# them, which no term contains, and each key has its postings by source.
+KEY_BREAK = "\0"
 RUNS = (
-    "shard int, lang array<string>, term array<string>, source array<string>, n array<bigint>, docs array<bigint>"
+    "shard int, keys array<string>, docs array<bigint>, ends array<bigint>, "
+    "sources array<string>, counts array<bigint>"
 )
 FREQUENCIES = "lang string, term string, total bigint, sources array<string>, counts array<bigint>"
 
 
+def split_terms(texts: pa.Array) -> pa.Array:
+    """The terms of each text, with empty ones at either end of some."""
+    texts = texts.cast(pa.large_string())
+    _, ends, content = texts.buffers()
+    plain = pa.py_buffer(TERM_BYTES[np.frombuffer(content or b"", np.uint8)].tobytes())
+    return pc.ascii_split_whitespace(
+        pa.LargeStringArray.from_buffers(len(texts), ends, plain, offset=texts.offset).cast(pa.string())
+    )
+
+
+def add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
+
+
 def postings(batch: pa.RecordBatch) -> pa.Table:
-    """Occurrences and documents of every term by language and source.
+    """``key, source, n, docs``: occurrences and documents of terms by language and source.
 
     ``batch`` holds ``lang``, ``source`` and ``text`` without nulls.
     """
-    lower = pc.ascii_lower(batch.column("text"))
-    split = pc.ascii_split_whitespace(pc.replace_substring_regex(lower, TERM_BREAKS, " "))
+    split = split_terms(batch.column("text"))
     doc = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
     terms = pc.list_flatten(split)
     real = pc.greater(pc.binary_length(terms), 0)
-    terms = terms.filter(real).dictionary_encode()
-    own, n = np.unique(
-        doc[real.to_numpy(zero_copy_only=False)] * max(len(terms.dictionary), 1) + terms.indices.to_numpy(),
-        return_counts=True,
-    )
-    doc, term = np.divmod(own, max(len(terms.dictionary), 1))
-    found = pa.table(
-        {
-            "lang": batch.column("lang").take(pa.array(doc)),
-            "term": terms.dictionary.take(pa.array(term)),
-            "source": batch.column("source").take(pa.array(doc)),
-            "n": pa.array(n, pa.int64()),
-            "docs": pa.array(np.ones(len(n), np.int64)),
-        }
+    terms, doc = terms.filter(real).dictionary_encode(), doc[real.to_numpy(zero_copy_only=False)]
+    size = max(len(terms.dictionary), 1)
+    own, n = add_up(doc * size + terms.indices.to_numpy(), np.ones(len(doc), np.int64))
+    lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+    group = lang.indices.to_numpy().astype(np.int64) * max(len(source.dictionary), 1) + source.indices.to_numpy()
+    own, n, docs = add_up(group[own // size] * size + own % size, n, np.ones(len(own), np.int64))
+    group, term = np.divmod(own, size)
+    lang_of, source_of = np.divmod(group, max(len(source.dictionary), 1))
+    key = pc.binary_join_element_wise(
+        lang.dictionary.take(pa.array(lang_of)), terms.dictionary.take(pa.array(term)), KEY_BREAK
     )
-    return add_up([found])
-
-
-def add_up(tables: list[pa.Table]) -> pa.Table:
-    """Sums of postings that are equal in language, term and source."""
-    sums = pa.concat_tables(tables).group_by(POSTING, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
-    return sums.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select([*POSTING, "n", "docs"])
-
-
-def sorted_runs(found: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row of sorted postings for each shard that has any."""
-    terms = found.column("term").combine_chunks().dictionary_encode()
-    digest = np.fromiter(map(xxhash.xxh32_intdigest, terms.dictionary.to_pylist()), np.int64, len(terms.dictionary))
-    found = found.append_column("shard", pa.array((digest % shards)[terms.indices.to_numpy()], pa.int32()))
-    found = found.sort_by([(c, "ascending") for c in ("shard", *POSTING)])
-    shard = found.column("shard").to_numpy()
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    offsets = pa.array([*starts, len(shard)], pa.int32())
-    columns = [pa.ListArray.from_arrays(offsets, found.column(c).combine_chunks()) for c in (*POSTING, "n", "docs")]
-    yield pa.record_batch([pa.array(shard[starts], pa.int32()), *columns], names=["shard", *POSTING, "n", "docs"])
+    return pa.table({"key": key, "source": source.dictionary.take(pa.array(source_of)), "n": n, "docs": docs})
+
+
+def joined(tables: list[pa.Table]) -> pa.Table:
+    """Postings of several tables, those of equal key and source added up."""
+    sums = pa.concat_tables(tables).group_by(["key", "source"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return sums.rename_columns({"n_sum": "n", "docs_sum": "docs"}).select(["key", "source", "n", "docs"])
+
+
+def sorted_runs(found: pa.Table, shards: int) -> pa.RecordBatch:
+    """One run for each shard that has any of the postings."""
+    keys = found.column("key").combine_chunks().dictionary_encode()
+    names = keys.dictionary
+    place = np.empty(len(names), np.int64)
+    place[pc.sort_indices(names).to_numpy()] = np.arange(len(names))
+    shard = np.fromiter(map(xxhash.xxh32_intdigest, names.to_pylist()), np.int64, len(names)) % shards
+    key = keys.indices.to_numpy()
+    order = np.lexsort((place[key], shard[key]))
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))  # of each key, in the order of shards
+    own_shard = shard[key[first]]
+    starts = np.flatnonzero(np.diff(own_shard, prepend=-1))
+    by_key = pa.array([*starts, len(first)], pa.int32())
+    by_posting = pa.array([*first[starts], len(key)], pa.int32())
+    sizes = np.diff(first, append=len(key))
+    before = np.repeat(first[starts], np.diff(starts, append=len(first)))
+    source, n = (found.column(c).combine_chunks().take(pa.array(order)) for c in ("source", "n"))
+    columns = {
+        "shard": pa.array(own_shard[starts], pa.int32()),
+        "keys": pa.ListArray.from_arrays(by_key, names.take(pa.array(key[first]))),
+        "docs": pa.ListArray.from_arrays(by_key, pa.array(np.add.reduceat(found.column("docs").to_numpy()[order], first))),
+        "ends": pa.ListArray.from_arrays(by_key, pa.array(first + sizes - before)),
+        "sources": pa.ListArray.from_arrays(by_posting, source),
+        "counts": pa.ListArray.from_arrays(by_posting, n),
+    }
+    return pa.record_batch(columns)
 
 
 def spill_runs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -100,38 +132,49 @@ def spill_runs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Re
         held.append(postings(batch))
         size += held[-1].num_rows
         if size > BLOCK_POSTINGS:
-            held = [add_up(held)]
-            size = held[0].num_rows
-            if size > BLOCK_POSTINGS / 2:  # most are distinct: adding up no longer helps
-                yield from sorted_runs(held[0], shards)
-                held, size = [], 0
+            yield sorted_runs(joined(held), shards)
+            held, size = [], 0
     if size:
-        yield from sorted_runs(add_up(held), shards)
+        yield sorted_runs(joined(held), shards)
+
+
+class Run:
+    """A sorted run of one shard."""
+
+    def __init__(self, number: int, batch: pa.RecordBatch, row: int):
+        self.number = number
+        self.keys, self.docs, self.ends, self.sources, self.counts = (c[row].values for c in batch.columns[1:])
 
+    def terms(self) -> Iterator[tuple[str, int, int, int]]:
+        """Key, run, place in the run, and documents; a few thousand as Python objects at a time."""
+        for start in range(0, len(self.keys), MERGE_ROWS):
+            keys, docs = (x.slice(start, MERGE_ROWS).to_pylist() for x in (self.keys, self.docs))
+            yield from zip(keys, repeat(self.number), count(start), docs)
 
-def run_postings(run: dict[str, pa.Array]) -> Iterator[tuple]:
-    """The postings of a run in order, a few thousand of them as Python objects at a time."""
-    for start in range(0, len(run["term"]), MERGE_ROWS):
-        yield from zip(*(column.slice(start, MERGE_ROWS).to_pylist() for column in run.values()), strict=True)
+    def postings(self, place: int) -> Iterator[tuple[str, int]]:
+        start, end = self.ends[place - 1].as_py() if place else 0, self.ends[place].as_py()
+        return zip(*(x.slice(start, end - start).to_pylist() for x in (self.sources, self.counts)), strict=True)
 
 
 def merge_runs(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
     """Merge the runs of each shard into frequencies of terms in enough documents.
 
-    The rows of a shard follow each other.
+    The rows of a shard follow each other. Postings are read only of terms that stay.
     """
     rows = ((b.column("shard")[i].as_py(), b, i) for b in batches for i in range(b.num_rows))
     for _, own in groupby(rows, itemgetter(0)):
-        runs = [{c: b.column(c)[i].values for c in (*POSTING, "n", "docs")} for _, b, i in own]
-        merged = heapq.merge(*map(run_postings, runs), key=itemgetter(0, 1, 2))
+        runs = [Run(number, b, i) for number, (_, b, i) in enumerate(own)]
         kept = []
-        for (lang, term), found in groupby(merged, itemgetter(0, 1)):
-            counts, docs = {}, 0
-            for _, _, source, n, in_docs in found:
-                counts[source] = counts.get(source, 0) + n
-                docs += in_docs
-            if docs >= min_docs:
-                kept.append((lang, term, sum(counts.values()), list(counts), list(counts.values())))
+        for key, found in groupby(heapq.merge(*(run.terms() for run in runs)), itemgetter(0)):
+            found = list(found)
+            if sum(docs for *_, docs in found) < min_docs:
+                continue
+            counts: dict[str, int] = {}
+            for _, run, place, _ in found:
+                for source, n in runs[run].postings(place):
+                    counts[source] = counts.get(source, 0) + n
+            lang, _, term = key.rpartition(KEY_BREAK)
+            kept.append((lang, term, sum(counts.values()), list(counts), list(counts.values())))
             if len(kept) == MERGE_ROWS:
                 yield frequency_batch(kept)
                 kept = []
