@@ -10,6 +10,7 @@ storage that Spark writes to will do.
 from __future__ import annotations
 
 import ctypes
+import json
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,6 +27,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplytics.llm import elias_fano
 from shoplytics.llm.arrays import slices
+from shoplytics.sources.sinks import publish_table, work_dir
 
 BLOCK_TOKENS = 1 << 20
 BLOCKS = (
@@ -52,7 +54,21 @@ class _ByteLetters(dict):
 BYTE_LETTERS = _ByteLetters()
 MARKS = ".,!?;:"
 MAX_KNOWN = 100_000
-PROBES = ("the", "thing,", "Thing!!", "être", "größe.", "señor", "слово")
+# The settings of tokenizers that lower-case texts, drop white space and split letters from marks.
+LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+LETTERS_OR_MARKS = {
+    "type": "Split",
+    "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 class PlainWords:
@@ -94,9 +110,10 @@ class PlainWords:
 def plain_words(path: str) -> PlainWords | None:
     """For tokenizers that take letters and the marks after them for separate pieces."""
     tokenizer = load_tokenizer(path)
-    plain = PlainWords(tokenizer)
-    right = all(plain.encode(w) == tokenizer.encode(w, add_special_tokens=False).ids for w in PROBES)
-    return plain if right else None
+    settings = json.loads(tokenizer.to_str())
+    splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    known = settings["normalizer"] == LOWER_CASE and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+    return PlainWords(tokenizer) if known and splits[0] == LETTERS_OR_MARKS else None
 
 
 def free_tokenizers() -> None:
@@ -136,6 +153,8 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
         encoded = [e.ids for e in encoded]
         counts = np.array([len(e) for e in encoded], np.int64)
         return np.fromiter((i for e in encoded for i in e), np.uint32, counts.sum()), counts
+    if plain_words(path):  # the tokenizer has no capitals: fewer distinct words
+        texts = pc.ascii_lower(texts)
     split = pc.ascii_split_whitespace(texts)
     words = pc.list_flatten(split).dictionary_encode()
     each = encode_words(path, words.dictionary.to_pylist())
@@ -151,6 +170,11 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
     return ids, np.diff(np.concatenate([[0], ends])[last], prepend=0)
 
 
+def id_width(tokenizer_path: str, end_id: int) -> int:
+    """Bytes that hold any id of a tokenizer."""
+    return 2 if max(load_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(ids, np.cumsum(counts), end_id)
 
@@ -167,16 +191,27 @@ def write_token_files(
     """Encode all documents and write them to ``path`` in ascending id order.
 
     ``end_id`` ends every document; null and empty texts consist of it alone.
-    Rows of equal id follow each other in text order; null ids come first.
+    Null ids come first, and rows of equal id are ordered by their token ids.
+    Texts are encoded where they are read and only their ids, which take less
+    than half of the room, are stored, dealt to ranges and sorted.
     """
 
+    width = id_width(tokenizer_path, end_id)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            ids, counts = encode_texts(tokenizer_path, batch.column(1), by_word)
+            content = _with_end(ids, counts, end_id).astype(f"<u{width}").tobytes()
+            ends = np.concatenate([[0], np.cumsum(counts + 1) * width]).astype(np.int32)
+            own = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(content)])
+            yield pa.record_batch([batch.column(0), own], names=["id", "ids"])
+        free_tokenizers()
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 if max(load_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         shard, number, start = TaskContext.get().partitionId(), 0, 0
         for batch in slices(batches, 1):
-            ids, counts = encode_texts(tokenizer_path, batch.column(1), by_word)
-            ids = _with_end(ids, counts, end_id).astype(f"<u{width}")
-            ends = np.cumsum(counts + 1)
+            content = b"".join(batch.column(1).to_pylist())
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // width
             first = 0
             while first < len(ends):
                 begin = int(ends[first - 1]) if first else 0
@@ -186,19 +221,14 @@ def write_token_files(
                 row = {
                     "shard": shard, "block": number, "shard_start": start, "n_tokens": size,
                     "doc_ids": batch.column(0)[first:last].to_pylist(), "width": width,
-                    "ids": ids[begin : begin + size].tobytes(), "ends": elias_fano.encode(own),
+                    "ids": content[begin * width : (begin + size) * width], "ends": elias_fano.encode(own),
                 }
                 yield pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
                 first, number, start = last, number + 1, start + size
-        free_tokenizers()
 
-    (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange("id")
-        .sortWithinPartitions("id", "text")
-        .mapInArrow(blocks, BLOCKS)
-        .write.parquet(path)
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    encoded = publish_table(texts.mapInArrow(encode, "id long, ids binary"), work_dir(docs.sparkSession, "token ids"))
+    encoded.repartitionByRange("id").sortWithinPartitions("id", "ids").mapInArrow(blocks, BLOCKS).write.parquet(path)
 
 
 BLOCK_SCHEMA = pa.schema(
