@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import WORD_BREAKS, alphanumeric_words, row_key
+from shoplytics.llm.text import WORD_BREAKS, alphanumeric_words, row_key, stored
 from shoplytics.sources.sinks import checkpoint_table
 
 # Distinct benchmark windows up to this number (some 100 MB) are broadcast.
@@ -136,6 +136,7 @@ def remove_contamination(
         .where("n_hit > 0")
         .select(F.to_json(F.struct("id", "content")).alias("_key"), F.col("spans").alias("_spans"))
     )
+    hits = stored(hits, "contaminated rows")
     keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col)))
     if not spans_only:
         return keyed.join(hits, "_key", "left_anti").select(*docs.columns)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.llm.text import stored
 from shoplytics.sources.sinks import checkpoint_table
 
 TRIGRAMS = 1 << 14
@@ -174,7 +175,7 @@ def identify(
     n = len(model.languages)
     if not n:
         return rows.select("*", nothing.alias("language"), F.lit(None).cast("double").alias("confidence"))
-    priors = host_priors(rows, model, text_col, host, suffix)
+    priors = stored(host_priors(rows, model, text_col, host, suffix), "language priors")
     names = F.array(*(F.lit(x) for x in model.languages))
     wrong = (1 - DECLARED_RIGHT) / max(1, n - 1)
     told = F.transform(

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import count_space_separated, row_key
+from shoplytics.llm.text import count_space_separated, matching_rows, row_key
 from shoplytics.sources.sinks import checkpoint_table
 
 # Mean number of documents that one task sorts by key.
@@ -69,7 +69,7 @@ def plan_mix(
     ``quality`` may give documents a positive ``weight`` by ``id``; others weigh
     1. Sizes count runs of characters other than ASCII white space; null and
     blank texts have size 0 and are never taken. Returns ``key`` (see
-    ``row_key``), ``id``, ``size``, ``source_size``, ``target`` (both of the
+    ``row_key``), ``rows`` (equal ones), ``id``, ``size``, ``source_size``, ``target`` (both of the
     document's source) and ``taken``, a multiple of the size. Wholly equal rows
     count as one document. The result depends on the rows and the seed alone.
     """
@@ -78,7 +78,8 @@ def plan_mix(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         count_space_separated(F.col(text_col)).alias("size"),
-    ).dropDuplicates(["key"])
+    )
+    sized = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
     if quality is not None:
         best = quality.groupBy("id").agg(F.max("weight").alias("weight"))
         sized = sized.join(best, "id", "left")
@@ -117,7 +118,7 @@ def plan_mix(
         .join(sums, ["place", "range"])
         .withColumn("epochs", epochs)
         .select(
-            "key", "id", "size", "source_size", "target", (times * F.col("size")).cast("long").alias("taken")
+            "key", "rows", "id", "size", "source_size", "target", (times * F.col("size")).cast("long").alias("taken")
         )
     )
 
@@ -128,13 +129,13 @@ def mix_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text
     Columns are unchanged; documents that are not taken are left out.
     """
     times = plan.where("taken > 0").select(
-        F.col("key").alias("_key"), F.try_divide("taken", "size").cast("int").alias("_times")
+        F.col("key").alias("_key"),
+        F.col("rows").alias("_rows"),
+        F.try_divide("taken", "size").cast("int").alias("_times"),
     )
     key = row_key(F.col(id_col), F.col(source_col), F.col(text_col))
     return (
-        docs.withColumn("_key", key)
-        .join(times, "_key")
-        .dropDuplicates(["_key"])
+        matching_rows(docs, key, times)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
         .select(*docs.columns)
     )

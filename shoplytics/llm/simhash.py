@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.text import row_key
+from shoplytics.llm.text import matching_rows, row_key
 from shoplytics.sources.sinks import checkpoint_table
 
 HASH_SEED = 42
@@ -109,12 +109,10 @@ def drop_near_duplicates(
         docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle).alias("fingerprint")),
         "fingerprints",
     )
-    kept = name_groups(prints, F.col("key"), max_distance).select(
-        F.col("name").alias("_kept")
-    ).distinct()
-    keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col)))
-    kept = kept.select(F.to_json(F.struct("_kept.id", "_kept.content")).alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = name_groups(prints, F.col("key"), max_distance).select(F.col("name").alias("key")).distinct()
+    kept = prints.join(kept, "key").groupBy("key").agg(F.count("*").alias("_rows"))
+    kept = kept.select(F.to_json(F.struct("key.id", "key.content")).alias("_key"), "_rows")
+    return matching_rows(docs, row_key(F.col(id_col), F.col(text_col)), kept)
 
 
 def name_groups(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:

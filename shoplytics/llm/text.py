@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.sources.sinks import publish_table, work_dir
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_SPACE = " \t\n\x0b\f\r"
 
@@ -37,3 +39,24 @@ def count_space_separated(text: Column) -> Column:
 def row_key(name: Column, *content: Column) -> Column:
     """A text that tells rows apart by an id, which may be null, and their content."""
     return F.to_json(F.struct(name.alias("id"), F.xxhash64(*content).alias("content")))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a table of the shared folder and read back.
+
+    Spark then knows their size when it plans a join with whole texts: small
+    results are broadcast and the texts stay where they are; large ones are not.
+    """
+    return publish_table(rows, work_dir(rows.sparkSession, name))
+
+
+def matching_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``wanted``, with its other columns.
+
+    ``wanted`` holds each ``_key`` once, and as ``_rows`` the number of rows that
+    have it. Of wholly equal rows one is returned; only these are shuffled.
+    """
+    wanted, keyed = stored(wanted, "wanted rows"), docs.withColumn("_key", key)
+    once = keyed.join(wanted.where("_rows = 1"), "_key")
+    repeated = keyed.join(wanted.where("_rows > 1"), "_key").dropDuplicates(["_key"])
+    return once.unionByName(repeated).drop("_key", "_rows")
