@@ -7,6 +7,7 @@ replaces it by an equal one.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
@@ -43,6 +44,14 @@ def mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system: workers live on with other tasks, which need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of some megabytes of text, or of one row."""
     for batch in batches:
@@ -52,7 +61,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Record
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
-    pa.default_memory_pool().release_unused()  # workers live on with other tasks
+    release_memory()
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

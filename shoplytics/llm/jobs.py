@@ -33,7 +33,7 @@ QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
 
 
 # Texts are long: ten thousand rows, the usual batch, can take a worker's whole memory.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

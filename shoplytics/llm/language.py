@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.llm.arrays import release_memory
 from shoplytics.llm.text import stored
 from shoplytics.sources.sinks import checkpoint_table
 
@@ -111,6 +112,7 @@ def text_evidence(text: Column, model: LanguageModel) -> Column:
                 out.append(mean * len(places) * FULL_WEIGHT / (len(places) + FULL_WEIGHT))
             else:
                 out.append(None)
+        release_memory()
         return pa.array(out, pa.list_(pa.float64()))
 
     return evidence(text)

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.llm.arrays import release_memory
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.text import matching_rows, row_key
+from shoplytics.llm.text import row_key, stored
 from shoplytics.sources.sinks import checkpoint_table
 
 HASH_SEED = 42
@@ -56,6 +57,7 @@ def fingerprint(text: Column, shingle: int) -> Column:
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
         values = [simhash(t.as_py(), shingle) for t in texts]
+        release_memory()
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return prints(text)
@@ -109,10 +111,15 @@ def drop_near_duplicates(
         docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle).alias("fingerprint")),
         "fingerprints",
     )
-    kept = name_groups(prints, F.col("key"), max_distance).select(F.col("name").alias("key")).distinct()
-    kept = prints.join(kept, "key").groupBy("key").agg(F.count("*").alias("_rows"))
-    kept = kept.select(F.to_json(F.struct("key.id", "key.content")).alias("_key"), "_rows")
-    return matching_rows(docs, row_key(F.col(id_col), F.col(text_col)), kept)
+    kept = name_groups(prints, F.col("key"), max_distance).select(F.col("name").alias("key"), F.lit(True).alias("kept"))
+    rows = prints.groupBy("key").agg(F.count("*").alias("rows")).join(kept.distinct(), "key", "left")
+    # Most documents stay as they are: only the others are listed, and few have equal rows.
+    others = rows.where("kept is null or rows > 1").select(F.to_json(F.struct("key.id", "key.content")).alias("_key"), "kept")
+    others = stored(others, "near duplicates")
+    keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col)))
+    single = keyed.join(others, "_key", "left_anti")
+    repeated = keyed.join(others.where("kept"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).drop("_key")
 
 
 def name_groups(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:

@@ -9,7 +9,6 @@ storage that Spark writes to will do.
 
 from __future__ import annotations
 
-import ctypes
 import json
 import zlib
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplytics.llm import elias_fano
-from shoplytics.llm.arrays import slices
+from shoplytics.llm.arrays import release_memory, slices
 from shoplytics.sources.sinks import publish_table, work_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -117,16 +116,10 @@ def plain_words(path: str) -> PlainWords | None:
 
 
 def free_tokenizers() -> None:
-    """Forget the tokenizers and give their memory back to the system.
-
-    A worker lives on with other tasks, which need the memory.
-    """
+    """Forget the tokenizers and give their memory back to the system."""
     plain_words.cache_clear()
     load_tokenizer.cache_clear()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
-    if trim:
-        trim(0)
+    release_memory()
 
 
 def encode_words(path: str, words: list[str]) -> list[list[int]]:
