@@ -23,8 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     is less likely than not.
     """
     found = language.identify(
-        docs.select(F.struct(*docs.columns).alias("doc"), "text"),
+        docs.select(F.struct(*docs.columns).alias("doc")),
         language.train(jobs.read(spark, data_dir, "documents")),
+        text_col="doc.text",
         declared=F.col("doc.lang"),
         host=F.col("doc.source"),
     )
