@@ -324,6 +324,19 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention(sales(spark, data_dir), read_order_accounts(spark, data_dir))
 
 
+def customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary of customers per month, and answer every span from the stored ones."""
+    found = customers.monthly_customer_sketches(sales(spark, data_dir), read_order_accounts(spark, data_dir))
+    location = sinks.work_dir(spark, "tables", "monthly_customers")
+    return customers.customers_by_period(sinks.publish_table(found, location, name="monthly_customers"))
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.dashboard_totals(
+        pipeline.enrich_sales(sales(spark, data_dir), read_label_rules(spark, data_dir))
+    )
+
+
 # --- geography -------------------------------------------------------------
 
 def state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

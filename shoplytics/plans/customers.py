@@ -49,6 +49,43 @@ def customer_buying_patterns(lines: DataFrame, order_accounts: DataFrame) -> Dat
     )
 
 
+# A month's sketch takes at most 2^14 registers, whatever the number of customers. The
+# standard error is then 0.8 percent, so 5 percent is more than six times that.
+SKETCH_BITS = 14
+
+
+def monthly_customer_sketches(sales: DataFrame, order_accounts: DataFrame) -> DataFrame:
+    """``month, customers``: a small summary of the customers who ordered in each calendar month."""
+    month = F.trunc(F.col("order_date").cast("date"), "month")
+    return (
+        sales.join(open_accounts(order_accounts), "order_id")
+        .groupBy(month.alias("month"))
+        .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+    )
+
+
+def customers_by_period(sketches: DataFrame) -> DataFrame:
+    """Different customers in every span of months, from the months' sketches alone.
+
+    A span runs from ``first_month`` to ``last_month``, both months with orders.
+    Each start gathers the sketches of the months after it one by one, so a span
+    costs one more union, and no orders are read. Counts are estimates.
+    """
+    months = F.collect_set("month").over(Window.partitionBy())  # one row per month
+    starts = F.explode(F.filter("months", lambda m: m <= F.col("month")))
+    span = Window.partitionBy("first_month").orderBy("month")
+    return (
+        sketches.withColumn("months", months)
+        .select("month", "customers", starts.alias("first_month"))
+        .select(
+            "first_month",
+            F.col("month").alias("last_month"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers").over(span)).cast("double").alias("customers"),
+        )
+        .orderBy("first_month", "last_month")
+    )
+
+
 def customer_retention(sales: DataFrame, order_accounts: DataFrame) -> DataFrame:
     """Customers, orders and revenue by month of first order and months since.
 

@@ -755,6 +755,18 @@ FROM pieces
 """
 
 
+DASHBOARD_TOTALS = _BASE + _label("category", "labelled") + """
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(state) = 0 THEN 'state' END,
+                 CASE WHEN grouping(label) = 0 THEN 'category' END,
+                 CASE WHEN grouping(order_hour) = 0 THEN 'order_hour' END) AS grouped_by,
+       month, state, label AS category, order_hour, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity_ordered) AS BIGINT) AS units, sum(cents) * 0.01 AS revenue
+FROM (SELECT *, CAST(hour(order_date) AS INTEGER) AS order_hour FROM geo JOIN labelled USING (product))
+GROUP BY CUBE (month, state, label, order_hour)
+HAVING count(*) > 0
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by query name."""
     return {

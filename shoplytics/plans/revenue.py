@@ -179,3 +179,27 @@ def revenue_moving_average(sales: DataFrame, preceding: int = 7) -> DataFrame:
     daily = sales.groupBy(F.to_date("order_date").alias("day")).agg(metrics.revenue().alias("revenue"))
     avg = metrics.rounded_ratio(F.sum("revenue").over(frame), F.count("revenue").over(frame), 6)
     return daily.select("day", "revenue", avg.alias("moving_avg")).orderBy("day")
+
+
+DASHBOARD_DIMENSIONS = ("month", "state", "category", "order_hour")
+
+
+def dashboard_totals(enriched: DataFrame) -> DataFrame:
+    """Orders, units and revenue for every choice of month, state, category and hour.
+
+    ``grouped_by`` names the dimensions that a row is about, so that a null value
+    in one of them is told from a subtotal. Sales are added up once by all four;
+    the subtotals are sums of those few rows, as each order is in one of them.
+    """
+    cells = enriched.groupBy(*DASHBOARD_DIMENSIONS).agg(
+        metrics.order_count().alias("orders"),
+        F.sum("quantity_ordered").alias("units"),
+        metrics.revenue().alias("revenue"),
+    )
+    named = F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in DASHBOARD_DIMENSIONS))
+    return cells.cube(*DASHBOARD_DIMENSIONS).agg(
+        named.alias("grouped_by"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast(metrics.REVENUE_TYPE).alias("revenue"),
+    ).select("grouped_by", *DASHBOARD_DIMENSIONS, "orders", "units", "revenue")

@@ -129,3 +129,20 @@ def test_csv_tells_null_from_empty_and_keeps_quotes_and_line_breaks(spark, scrat
         ("1", 'Lamp 27" "tall"', "", None, " 5/1/24 9:00 ", "1 Elm St\nBay, CA"),
         ("2\n", "Löwe", "1", "2.5", "5/1/24 9:00\n", " 1 Elm St, Apt 2, Bay, CA 94016 "),
     ]
+
+
+def test_customers_of_every_span_are_near_the_exact_number(spark):
+    # Most customers order in two months of the year, 1 to 4 of them apart.
+    orders = spark.range(60_000).selectExpr(
+        "cast(id as string) as order_id",
+        "timestamp_ntz '2024-01-15 10:00:00' + make_ym_interval(0, cast(if(id < 30000, id % 5, (id + id div 30000 * (id % 4 + 1)) % 5) * 2 as int)) as order_date",
+        "if(id % 17 = 0, null, id % 30000) as customer_id",
+    )
+    accounts = orders.select("order_id", "customer_id")
+    found = customers.customers_by_period(customers.monthly_customer_sketches(orders.drop("customer_id"), accounts)).collect()
+    rows = [(r.order_date.date().replace(day=1), r.customer_id) for r in orders.where("customer_id is not null").collect()]
+    months = sorted({m for m, _ in rows})
+    assert [(r.first_month, r.last_month) for r in found] == [(a, b) for a in months for b in months if a <= b]
+    for r in found:
+        exact = len({c for m, c in rows if r.first_month <= m <= r.last_month})
+        assert abs(r.customers - exact) <= 0.05 * exact
