@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from unicodedata import is_normalized
@@ -52,7 +53,7 @@ class _ByteLetters(dict):
 
 BYTE_LETTERS = _ByteLetters()
 MARKS = ".,!?;:"
-MAX_KNOWN = 100_000
+MAX_KNOWN = 300_000
 # The settings of tokenizers that lower-case texts, drop white space and split letters from marks.
 LOWER_CASE = {
     "type": "Sequence",
@@ -70,39 +71,42 @@ LETTERS_OR_MARKS = {
 }
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit integers: they take less memory than a list and join faster."""
+    return array("I", ids).tobytes()
+
+
 class PlainWords:
     """Encodes words of letters and marks after them straight from the vocabulary.
 
-    Keeps the ids of up to MAX_KNOWN pieces for later texts.
+    Keeps the packed ids of up to MAX_KNOWN words and pieces for later texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenize, self.known = tokenizer.model.tokenize, {"": []}
+        self.tokenize, self.known = tokenizer.model.tokenize, {"": b""}
 
-    def piece(self, piece: str) -> list[int]:
-        ids = [token.id for token in self.tokenize(piece if piece.isascii() else piece.translate(BYTE_LETTERS))]
+    def keep(self, text: str, ids: bytes) -> bytes:
         if len(self.known) < MAX_KNOWN:
-            self.known[piece] = ids
+            self.known[text] = ids
         return ids
 
-    def encode(self, word: str) -> list[int] | None:
-        """Ids of a word, or None if it is not plain."""
-        known = self.known.get(word)
+    def piece(self, piece: str) -> bytes:
+        known = self.known.get(piece)
         if known is not None:
             return known
+        spelt = piece if piece.isascii() else piece.translate(BYTE_LETTERS)
+        return self.keep(piece, packed([token.id for token in self.tokenize(spelt)]))
+
+    def encode(self, word: str) -> bytes | None:
+        """Packed ids of a word, or None if it is not plain."""
         letters = word.rstrip(MARKS)
         marks = word[len(letters) :]
         if letters.isascii():
             letters = letters.lower()
-        known = self.known.get(letters)
-        if known is None:
+        if letters and letters not in self.known:
             if not letters.isalpha() or letters != letters.lower() or not is_normalized("NFC", letters):
                 return None
-            known = self.piece(letters)
-        if not marks:
-            return known
-        after = self.known.get(marks)
-        return known + (self.piece(marks) if after is None else after)
+        return self.keep(word, self.piece(letters) + self.piece(marks)) if marks else self.piece(letters)
 
 
 @cache
@@ -122,14 +126,19 @@ def free_tokenizers() -> None:
     release_memory()
 
 
-def encode_words(path: str, words: list[str]) -> list[list[int]]:
-    """Token ids of each word; plain words skip the slow splitting of texts."""
+def encode_words(path: str, words: list[str]) -> list[bytes]:
+    """Packed token ids of each word; plain words skip the slow splitting of texts."""
     plain = plain_words(path)
-    ids = list(map(plain.encode, words)) if plain else [None] * len(words)
-    others = [i for i, own in enumerate(ids) if own is None]
+    ids = list(map(plain.known.get, words)) if plain else [None] * len(words)
+    others = []
+    for i, own in enumerate(ids):
+        if own is None:
+            ids[i] = plain.encode(words[i]) if plain else None
+            if ids[i] is None:
+                others.append(i)
     encoded = load_tokenizer(path).encode_batch_fast([words[i] for i in others], add_special_tokens=False)
     for i, e in zip(others, encoded, strict=True):
-        ids[i] = e.ids
+        ids[i] = packed(e.ids)
     return ids
 
 
@@ -151,8 +160,8 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
     split = pc.ascii_split_whitespace(texts)
     words = pc.list_flatten(split).dictionary_encode()
     each = encode_words(path, words.dictionary.to_pylist())
-    sizes = np.array([len(e) for e in each], np.int64)
-    known = np.fromiter((i for e in each for i in e), np.uint32, sizes.sum())
+    sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+    known = np.frombuffer(b"".join(each), np.uint32)
     word = words.indices.to_numpy()
     lengths = sizes[word]
     ends = np.cumsum(lengths)
@@ -185,8 +194,8 @@ def write_token_files(
 
     ``end_id`` ends every document; null and empty texts consist of it alone.
     Null ids come first, and rows of equal id are ordered by their token ids.
-    Texts are encoded where they are read and only their ids, which take less
-    than half of the room, are stored, dealt to ranges and sorted.
+    Texts are encoded where they are read, and only their ids are stored, dealt
+    to ranges and sorted.
     """
 
     width = id_width(tokenizer_path, end_id)
