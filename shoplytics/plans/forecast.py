@@ -1,26 +1,22 @@
-"""Demand forecast per product for stock planning.
-
-For each product, monthly units (by the calendar month of the order time)
-are fitted with a least-squares linear trend over the whole months observed,
-months without sales counting as zero, and projected ``horizon`` months
-past the last of them, floored at zero. A first month without sales on its
-first day, or a last month without sales on its last day, is covered in part
-and left out, unless no whole month is left. A product sold only in months
-left out has no units to project, so its forecast is zero.
-
-The fit needs only five sums per product, so it is one aggregation over
-(product, month) totals: the zero months enter the closed-form sums
-analytically instead of through a product-by-month grid. Only the first
-and last observed month (two scalars) reach the driver. The (product,
-month) totals are checkpointed first, so reading those two scalars and the
-fit do not each rebuild the sales table.
+"""Demand forecast per product for stock planning, and its trial on past months.
+
+Two forecasts compete. The *level* is what the product sold last month, mixed with
+its share of all units so far times last month's total. The share counts the
+more, the more the product's own sales vary compared with the total: then last
+month is mostly chance, while the share averages it out. The *trend* is a
+least-squares line through the product's months. Whichever was closer over all
+products and earlier months is used, so a month's forecast depends on earlier
+months only.
+
+Months without sales count as zero. Everything a forecast needs is a running sum
+over a product's months; only a few numbers per month reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import months
@@ -47,12 +43,91 @@ def whole_months(first_day: dt.date, last_day: dt.date) -> tuple[dt.date, dt.dat
     return (start, end) if start <= end else (first, last)
 
 
+def monthly_forecasts(monthly: DataFrame, months: int) -> DataFrame:
+    """A forecast of every month, and the one after them, from the months before it.
+
+    ``monthly`` has ``units`` per ``product`` and ``t``, the number of the month from 0.
+    Returns a row per product and ``t`` from 1 to ``months`` with ``units`` (0 for the
+    month to come), ``previous_units``, ``sold`` (units of all earlier months),
+    ``slope`` of the trend, ``forecast`` and ``by_trend``, whether the trend gave it.
+    """
+    units = F.coalesce(F.try_element_at("sold_in", F.col("t")), F.lit(0).cast("bigint"))
+    grid = (
+        monthly.groupBy("product")
+        .agg(F.map_from_entries(F.collect_list(F.struct("t", "units"))).alias("sold_in"))
+        .select("product", "sold_in", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("t"))
+        .select("product", "t", units.alias("units"))
+    )
+    totals = grid.groupBy("t").agg(F.sum("units").alias("total"))
+
+    def variation(n, total, squares):
+        """Squared deviation of ``n`` values relative to their squared mean."""
+        return F.greatest(n * squares / (total * total) - 1, F.lit(0.0))
+
+    n = F.col("t").cast("double")
+    value, total = F.col("units").cast("double"), F.col("total").cast("double")
+    market_before = Window.partitionBy(F.lit(0)).orderBy("t")
+    earlier = market_before.rowsBetween(Window.unboundedPreceding, -1)
+    market = totals.select(  # one row per month
+        "t",
+        F.sum(total).over(earlier).alias("all_units"),
+        F.sum(total * total).over(earlier).alias("all_squares"),
+        F.lag(total).over(market_before).alias("last_total"),
+    )
+    by_month = Window.partitionBy("product").orderBy("t")
+    before = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    sums = grid.select(
+        "product", "t", "units",
+        F.lag("units").over(by_month).alias("previous_units"),
+        F.sum("units").over(before).alias("sold"),
+        F.sum(value * value).over(before).alias("squares"),
+        F.sum(value * n).over(before).alias("moments"),
+    ).where("t > 0")
+
+    sold = F.col("sold").cast("double")
+    own = variation(n, sold, F.col("squares"))
+    weight = F.when(own > 0, own / (own + variation(n, F.col("all_units"), F.col("all_squares")))).otherwise(0.0)
+    share = sold / F.col("all_units") * F.col("last_total")
+    middle = (n - 1) / 2
+    slope = F.when(n > 1, (F.col("moments") - middle * sold) * 12 / (n * (n * n - 1))).otherwise(0.0)
+    both = sinks.checkpoint_table(
+        sums.join(F.broadcast(market), "t").select(
+            "product", "t", "units", "previous_units", "sold", slope.alias("slope"),
+            F.when(sold > 0, weight * share + (1 - weight) * F.col("previous_units")).otherwise(0.0).alias("level"),
+            F.greatest(sold / n + slope * (n - middle), F.lit(0.0)).alias("trend"),
+        ),
+        "forecasts by month",
+    )
+
+    def missed(name: str):
+        """Summed error in thousandths, which add up alike in any order."""
+        return F.sum(F.round(F.abs(F.col(name) - F.col("units")) * 1000).cast("bigint")).alias(name)
+
+    trials = both.where((F.col("t") < months) & (F.col("sold") > 0)).groupBy("t").agg(missed("level"), missed("trend"))
+    lead, trend_months = 0, []
+    for row in sorted(trials.collect()):
+        lead += row["level"] - row["trend"]
+        if lead > 0:
+            trend_months.append(row["t"] + 1)
+    by_trend = F.col("t").isin(trend_months)
+    return both.select(
+        "product", "t", "units", "previous_units", "sold", "slope",
+        F.when(by_trend, F.col("trend")).otherwise(F.col("level")).alias("forecast"), by_trend.alias("by_trend"),
+    )
+
+
 def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast units per product for the ``horizon`` months after the data.
 
+    Months are those of the order time. A first month without sales on its first
+    day, or a last month without sales on its last day, is covered in part and
+    left out, unless no whole month is left. A product sold only in months left
+    out has no units to project, so its forecast is zero.
+
     Columns: ``product, forecast_month (date), horizon int, forecast_units
     double, trend_per_month double, mean_monthly_units double,
-    history_months int``. No rows when there are no sales.
+    history_months int``. A level forecast is the same for all months ahead; a
+    trend goes on. No rows when there are no sales.
     """
     monthly = sinks.checkpoint_table(monthly_product_units(sales), "product_month_units")
     bounds = monthly.agg(F.min("first_day").alias("first"), F.max("last_day").alias("last")).first()
@@ -69,93 +144,50 @@ def product_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     first, last = whole_months(bounds["first"], bounds["last"])
     span = (last.year - first.year) * 12 + (last.month - first.month) + 1
 
-    t = F.months_between(F.col("period"), F.lit(first)).cast("double")
-    y = F.when(F.col("period").between(first, last), F.col("units")).otherwise(0).cast("double")
-    sums = monthly.groupBy("product").agg(F.sum(y).alias("sy"), F.sum(t * y).alias("sty"))
-
-    n = float(span)
-    st = n * (n - 1) / 2
-    stt = (n - 1) * n * (2 * n - 1) / 6
-    denom = n * stt - st * st
-    slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(denom) if denom else F.lit(0.0)
-    intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(n)
-
-    fitted = sums.select(
-        "product", slope.alias("trend_per_month"), intercept.alias("intercept"),
-        (F.col("sy") / F.lit(n)).alias("mean_monthly_units"),
-    )
-    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    # Months left out have numbers outside the span, which keeps products sold only in them.
+    number = F.months_between("period", F.lit(first)).cast("int")
+    numbered = monthly.select("product", F.when(number == span, -2).otherwise(number).alias("t"), "units")
+    ahead = F.when(F.col("by_trend"), F.col("slope") * (F.col("horizon") - 1)).otherwise(0.0)
     return (
-        fitted.select("*", h)
+        monthly_forecasts(numbered, span)
+        .where(F.col("t") == span)
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
         .select(
             "product",
             F.add_months(F.lit(last), F.col("horizon")).alias("forecast_month"),
             F.col("horizon").cast("int").alias("horizon"),
-            F.greatest(
-                F.col("intercept") + F.col("trend_per_month") * (F.lit(n - 1) + F.col("horizon")),
-                F.lit(0.0),
-            ).alias("forecast_units"),
-            "trend_per_month",
-            "mean_monthly_units",
+            F.greatest(F.col("forecast") + ahead, F.lit(0.0)).alias("forecast_units"),
+            F.col("slope").alias("trend_per_month"),
+            (F.col("sold") / F.lit(span)).alias("mean_monthly_units"),
             F.lit(span).cast("int").alias("history_months"),
         )
         .orderBy("product", "horizon")
     )
 
 
-def trend_weights(n: int) -> list[float]:
-    """Weights of ``n`` values in the next value of their least-squares line.
-
-    A line's next value is a weighted sum of the values it was fitted to, and
-    the weights depend on their number only. They sum to 1.
-    """
-    middle = (n - 1) / 2
-    spread = sum((t - middle) ** 2 for t in range(n))
-    return [1 / n + ((n - middle) * (t - middle) / spread if spread else 0.0) for t in range(n)]
-
-
 def forecast_accuracy(sales: DataFrame) -> DataFrame:
-    """The trend forecast tried on past months, beside the units really sold.
+    """The forecast tried on past months, beside the units really sold.
 
     Each month present after the first is forecast from the months present
-    before it, for every product sold in one of them: a least-squares line,
-    floored at zero, as in :func:`product_demand_forecast`. Here months are
-    those of the delivered files. ``previous_units``, the month before, shows
-    what simply repeating last month would have given.
+    before it, for every product sold in one of them, as in
+    :func:`product_demand_forecast`. Here months are those of the delivered
+    files. ``previous_units``, the month before, shows what simply repeating last
+    month would have given.
     """
     monthly = sales.filter(F.col("month").isNotNull()).groupBy("product", "month").agg(
         F.sum("quantity_ordered").cast("bigint").alias("units")
     )
     monthly = sinks.checkpoint_table(monthly, "units per product and month")
     present = months.months_present(monthly)
-
-    def units(i: int):
-        return F.col(f"units_{i}")
-
-    def trial(i: int):
-        fitted = sum((units(t) * F.lit(w) for t, w in enumerate(trend_weights(i))), F.lit(0.0))
-        earlier = sum((units(t) for t in range(i)), F.lit(0))
-        return F.struct(
-            F.lit(present[i]).alias("month"), units(i).alias("actual_units"),
-            units(i - 1).alias("previous_units"),
-            F.round(F.greatest(fitted, F.lit(0.0)), 6).alias("forecast_units"), (earlier > 0).alias("sold_before"),
-        )
-
-    if len(present) < 2:
-        return monthly.limit(0).select(
-            "month", "product", F.col("units").alias("actual_units"), F.col("units").alias("previous_units"),
-            F.lit(0.0).alias("forecast_units"), F.lit(0.0).alias("error"),
-        )
-    per_product = monthly.groupBy("product").agg(*[
-        F.coalesce(F.sum(F.when(F.col("month") == m, F.col("units"))), F.lit(0).cast("bigint")).alias(f"units_{i}")
-        for i, m in enumerate(present)
-    ])
-    trials = per_product.select("product", F.inline(F.array(*[trial(i) for i in range(1, len(present))])))
+    names = F.array(*(F.lit(m) for m in present)).cast("array<string>")
+    numbered = monthly.select("product", (F.array_position(names, F.col("month")) - 1).cast("int").alias("t"), "units")
     return (
-        trials.filter("sold_before")
+        monthly_forecasts(numbered, len(present))
+        .where((F.col("t") < len(present)) & (F.col("sold") > 0))
         .select(
-            "month", "product", "actual_units", "previous_units", "forecast_units",
-            F.round(F.col("forecast_units") - F.col("actual_units"), 6).alias("error"),
+            F.get(names, F.col("t")).alias("month"), "product", F.col("units").alias("actual_units"), "previous_units",
+            F.round("forecast", 6).alias("forecast_units"),
+            F.round(F.round("forecast", 6) - F.col("units"), 6).alias("error"),
         )
         .orderBy(months.calendar_sort_key(F.col("month")), "product")
     )

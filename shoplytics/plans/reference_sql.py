@@ -718,15 +718,34 @@ FORECAST_ACCURACY = _BASE + f"""
   FROM (SELECT DISTINCT product FROM s WHERE month IS NOT NULL) p CROSS JOIN months m
        LEFT JOIN s ON s.product = p.product AND s.month = m.month
   GROUP BY ALL
+), totals AS (
+  SELECT t, CAST(sum(units) AS DOUBLE) AS total FROM grid GROUP BY t
+), market AS (
+  SELECT t, sum(total) OVER e AS all_units, var_pop(total) OVER e / (avg(total) OVER e) ** 2 AS all_variation,
+         lag(total) OVER (ORDER BY t) AS last_total
+  FROM totals WINDOW e AS (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), fitted AS (
   SELECT *, sum(units) OVER e AS sold, lag(units) OVER (PARTITION BY product ORDER BY t) AS previous_units,
-         avg(units) OVER e AS middle, coalesce(regr_slope(units, t) OVER e, 0) AS slope, avg(t) OVER e AS mid_t
+         var_pop(units) OVER e AS own_variance, avg(units) OVER e AS middle,
+         coalesce(regr_slope(units, t) OVER e, 0) AS slope, avg(t) OVER e AS mid_t
   FROM grid WINDOW e AS (PARTITION BY product ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), weighted AS (
+  SELECT *, CASE WHEN own_variance > 0 THEN own_variance / (own_variance + all_variation * middle ** 2) ELSE 0 END AS w
+  FROM fitted JOIN market USING (t) WHERE t > 1 AND sold > 0
+), both_forecasts AS (
+  SELECT *, w * sold / all_units * last_total + (1 - w) * previous_units AS level,
+         greatest(middle + CASE WHEN t > 2 THEN slope * (t - mid_t) ELSE 0 END, 0) AS trend
+  FROM weighted
+), missed AS (
+  SELECT t, sum(round(abs(level - units) * 1000) - round(abs(trend - units) * 1000)) AS lead FROM both_forecasts GROUP BY t
+), choice AS (
+  SELECT t, coalesce(sum(lead) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS by_trend
+  FROM missed
 )
 SELECT month, product, units AS actual_units, previous_units,
-       round(greatest(middle + CASE WHEN t > 2 THEN slope * (t - mid_t) ELSE 0 END, 0), 6) AS forecast_units,
-       round(greatest(middle + CASE WHEN t > 2 THEN slope * (t - mid_t) ELSE 0 END, 0) - units, 6) AS error
-FROM fitted WHERE t > 1 AND sold > 0 ORDER BY {_MONTH_NO}, product
+       round(CASE WHEN by_trend THEN trend ELSE level END, 6) AS forecast_units,
+       round(CASE WHEN by_trend THEN trend ELSE level END - units, 6) AS error
+FROM both_forecasts JOIN choice USING (t) ORDER BY {_MONTH_NO}, product
 """
 
 STANDARDIZE_SALES_LINES = _COPIES_REMOVED + rf"""

@@ -1,4 +1,4 @@
-"""Demand forecast against a brute-force least-squares fit."""
+"""Demand forecast against a brute-force version."""
 
 from __future__ import annotations
 
@@ -19,7 +19,47 @@ def _sales(spark, rows):
     )
 
 
-def test_trend_matches_polyfit_with_zero_months(spark):
+def slow_forecasts(series):
+    """Forecast, slope and choice of the trend for every month from the second on."""
+    units = np.array(series, dtype=float)
+    lead, found = 0.0, {}
+    for t in range(1, units.shape[1] + 1):
+        past = units[:, :t]
+        totals, sold = past.sum(axis=0), past.sum(axis=1)
+        own = past.var(axis=1) / np.maximum(past.mean(axis=1), 1e-9) ** 2
+        weight = np.where(own > 0, own / (own + totals.var() / totals.mean() ** 2 + 1e-300), 0)
+        level = weight * sold / sold.sum() * totals[-1] + (1 - weight) * past[:, -1]
+        lines = [np.polyfit(np.arange(t), row, 1) if t > 1 else (0.0, row[0]) for row in past]
+        trend = np.maximum([np.polyval(line, t) for line in lines], 0)
+        found[t] = (trend if lead > 1e-9 else level, [line[0] for line in lines], lead > 1e-9)
+        if t < units.shape[1]:
+            known = sold > 0
+            lead += (abs(level - units[:, t]) - abs(trend - units[:, t]))[known].sum()
+    return found
+
+
+def test_forecasts_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    noisy = (rng.poisson(30, (6, 9)) * rng.uniform(0.5, 2, 9)).astype(int)
+    noisy[0, :4] = 0  # a new product
+    noisy[1] = 12  # equal units
+    growing = [[10 + 5 * t + p * t for t in range(9)] for p in range(3)]
+    for series, trend_wins in ((noisy, False), (growing, True)):
+        rows = [(f"p{p}", t, int(u)) for p, row in enumerate(series) for t, u in enumerate(row) if u]
+        expected = slow_forecasts(series)
+        assert expected[9][2] == trend_wins
+        got = forecast.monthly_forecasts(spark.createDataFrame(rows, "product string, t int, units long"), 9).collect()
+        assert len(got) == 9 * len(series)
+        for r in got:
+            forecasts, slopes, by_trend = expected[r["t"]]
+            p = int(r["product"][1:])
+            assert abs(r["forecast"] - forecasts[p]) < 1e-6 and abs(r["slope"] - slopes[p]) < 1e-6, r
+            assert r["by_trend"] == by_trend
+            if not trend_wins and p == 1:
+                assert abs(r["forecast"] - 12) < 1e-9
+
+
+def test_months_without_sales_count_as_zero(spark):
     # Product A sells 2, 4, 6 units in three consecutive months; product B only
     # in the first and last of four months, so two months count as zero.
     rows = [
@@ -28,13 +68,12 @@ def test_trend_matches_polyfit_with_zero_months(spark):
         ("B", 5, dt.datetime(2024, 1, 10)), ("B", 1, dt.datetime(2024, 4, 30, 23, 59)),
     ]
     got = forecast.product_demand_forecast(_sales(spark, rows), horizon=2).collect()
-    series = {"A": [2, 4, 6, 0], "B": [5, 0, 0, 1]}
+    forecasts, slopes, by_trend = slow_forecasts([[2, 4, 6, 0], [5, 0, 0, 1]])[4]
     for r in got:
-        y = np.array(series[r["product"]], dtype=float)
-        slope, intercept = np.polyfit(np.arange(4), y, 1)
-        expected = max(intercept + slope * (3 + r["horizon"]), 0.0)
+        p = "AB".index(r["product"])
+        expected = max(forecasts[p] + by_trend * slopes[p] * (r["horizon"] - 1), 0.0)
         assert abs(r["forecast_units"] - expected) < 1e-9
-        assert abs(r["trend_per_month"] - slope) < 1e-9
+        assert abs(r["trend_per_month"] - slopes[p]) < 1e-9
         assert r["history_months"] == 4
         assert r["forecast_month"] == dt.date(2024, 4 + r["horizon"], 1)
     assert sorted((r["product"], r["horizon"]) for r in got) == [("A", 1), ("A", 2), ("B", 1), ("B", 2)]

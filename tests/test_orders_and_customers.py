@@ -96,7 +96,7 @@ def test_forecast_trial_uses_earlier_months_only(spark):
     rows = [(m, "A", u, "1", day, m) for m, u in units.items()] + [("x", "B", 3, "1", day, "March")]
     got = [tuple(r) for r in forecast.forecast_accuracy(_sales(spark, rows)).collect()]
     assert got == [
-        ("February", "A", 4, 2, 2.0, -2.0), ("March", "A", 6, 4, 6.0, 0.0),
+        ("February", "A", 4, 2, 2.0, -2.0), ("March", "A", 6, 4, 4.0, -2.0),  # the trend was right here, so it is used from then on
         ("May", "A", 1, 6, 8.0, 7.0), ("May", "B", 0, 3, 4.0, 4.0),
     ]
     assert forecast.forecast_accuracy(_sales(spark, rows[:1])).count() == 0
