@@ -1,8 +1,9 @@
 """Removing benchmark passages from training documents.
 
-Benchmark items are cut into windows of consecutive words. The distinct windows
-form a hash table that is broadcast while it is small, and every window of
-every document is looked up in it by its whole text.
+Benchmark items are cut into windows of consecutive words. A hash set of them, one
+bit a window, is broadcast; its size has a fixed bound, however large the benchmark
+is. Every window of every document is looked up in it, and only those whose bit is
+set are joined with the benchmark's windows by their whole text.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from shoplytics.llm.text import WORD_BREAKS, alphanumeric_words, row_key, stored
 from shoplytics.sources.sinks import checkpoint_table
 
-# Distinct benchmark windows up to this number (some 100 MB) are broadcast.
-MAX_BROADCAST_WINDOWS = 500_000
+# The hash set has at most this many rows of 64 bits, which take some 130 MB. Ten
+# million benchmark windows then let 7 in 100 other windows through to the join.
+HASH_SET_ROWS = 1 << 21
 
 
 def _window(words: Column, start: Column, size: int) -> Column:
@@ -54,6 +56,22 @@ def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, size:
     )
 
 
+def _hash_row(gram: str) -> Column:
+    """Row of the hash set that a window belongs to."""
+    return F.pmod(F.shiftrightunsigned(F.xxhash64(gram), 6), F.lit(HASH_SET_ROWS))
+
+
+def _hash_bit(gram: str) -> Column:
+    """Bit of that row, from 0 to 63."""
+    return F.xxhash64(gram).bitwiseAND(F.lit(63)).cast("int")
+
+
+def hash_set(windows: DataFrame) -> DataFrame:
+    """``hash_row`` and its ``bits``, set for the windows in column ``gram``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _hash_bit("gram"))
+    return windows.groupBy(_hash_row("gram").alias("hash_row")).agg(F.bit_or(bit).alias("bits"))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -76,15 +94,11 @@ def find_contamination(
     )
     # At most `size` lengths, whatever the size of the benchmark.
     lengths = [r[0] for r in windows.select("words").distinct().collect()]
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
     words = F.col("all")
-    # One row per document carries its word count; the others are its windows.
-    count = F.array(
-        F.struct(
-            F.lit(-1).alias("start"), F.size(words).alias("words"), F.lit(None).cast("string").alias("gram")
-        )
-    )
+    # One row per document carries its word count; the others are its windows. Its
+    # text is like no window's, and unlike nulls, these rows spread over all tasks.
+    no_gram = F.concat(F.lit("-"), F.col("content").cast("string"))
+    count = F.array(F.struct(F.lit(-1).alias("start"), F.size(words).alias("words"), no_gram.alias("gram")))
     nothing = F.slice(count, 1, 0)
     rows = F.concat(count, *(F.coalesce(_windows(words, n), nothing) for n in sorted(lengths)))
     seen = (
@@ -94,6 +108,10 @@ def find_contamination(
             alphanumeric_words(F.col(text_col)).alias("all"),
         )
         .select("id", "content", F.inline(rows))
+        .withColumn("hash_row", _hash_row("gram"))
+        .join(F.broadcast(hash_set(windows)), "hash_row", "left")
+        .where((F.col("start") < 0) | (F.getbit("bits", _hash_bit("gram")) == 1))
+        .select("id", "content", "start", "words", "gram")
         .join(windows.select("gram", "items"), "gram", "left")
         .where((F.col("start") < 0) | F.col("items").isNotNull())
     )
