@@ -120,14 +120,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
         "doc_id",
-        *(count(kind) for kind in personal_data_spans.KINDS),
+        *(count(strict, kind) for kind in personal_data_spans.KINDS if kind != "secret"),
         F.sha2(places(strict), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
+        count(F.col("spans"), "secret"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.sources.sinks import checkpoint_table
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")  # secrets have no strict pattern
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
@@ -29,6 +29,8 @@ LOOSE = {
     "email": re.compile(r"(?i)\b[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,63}){1,4}\b"),
     "ip": re.compile(r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b"),
     "phone": re.compile(r"(?<![+0-9.-])(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
+    # Long runs with both letters and digits.
+    "secret": re.compile(r"(?<![\w+/.-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{20,}+={0,2}(?![\w@.]\w)"),
 }
 # A dot of a loose e-mail address, written out or not.
 DOT = re.compile(r" ?(?:\.|[\[(]dot[\])]) ?")
@@ -39,13 +41,18 @@ CONTEXT = {
     "ip": ("ip", "host", "server", "login"),
     "card": ("card", "visa", "pay", "credit"),
     "phone": ("phone", "tel", "call", "fax", "mobile"),
+    "secret": ("token", "secret", "passw", "api_key", "apikey", "api key", "access key", "private key", "bearer", "credential"),
 }
 AGAINST = ("version", "isbn", "order", "invoice", "section", "page")
 CONTEXT_CHARS = 30
+# The name that a value is assigned to.
+ASSIGNED = re.compile(r"(?:[\w-]+[\"']? ?[:=]|bearer) ?[\"']?$")
 # Common top-level domains, first digits of card issuers, and telephone country codes.
 TOP_DOMAINS = frozenset("com org net edu gov info io de fr es it uk eu us ca au ch at nl be pl pt br mx jp".split())
 CARD_STARTS = ("34", "35", "36", "37", "38", "4", "51", "52", "53", "54", "55", "60", "62", "65")
 COUNTRY_CODES = ("1", "20", "27", "30", "31", "32", "33", "34", "36", "39", "4", "5", "6", "7", "8", "9")
+# First characters of access keys that well-known services issue.
+KEY_STARTS = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "AKIA", "AIza", "xoxb-", "xoxp-", "eyJ")
 
 # A loose span is reported if it is personal data with this probability.
 SURE = 0.9
@@ -87,15 +94,34 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans of the patterns that need more proof."""
     lower = text.lower()
-    wanted = {"email": "at)" in lower or "at]" in lower, "ip": text.count(":") > 6, "phone": True}
+    wanted = {"email": "at)" in lower or "at]" in lower, "ip": text.count(":") > 6, "phone": True, "secret": True}
     return [
         (KINDS.index(kind), *m.span()) for kind, p in LOOSE.items() if wanted[kind] for m in p.finditer(text)
     ]
 
 
+def looks_random(span: str) -> bool:
+    """Whether a run of letters and digits has no pattern of words, dates or repeats.
+
+    In random text many different characters occur, and letters of either case
+    and digits take turns; in names, paths and numbers they stand in groups.
+    """
+    plain = [c for c in span if c.isalnum()]
+    groups = [0 if c.isdigit() else 1 if c.islower() else 2 for c in plain]
+    turns = sum(a != b for a, b in zip(groups, groups[1:], strict=False))
+    return len(set(plain)) >= 10 and turns * 4 >= len(plain)
+
+
 def votes_on(text: str, kind: int, start: int, end: int, strict: bool) -> list[int]:
     """One vote per labeler: 0 against, 1 abstains, 2 for."""
     name, span = KINDS[kind], text[start:end]
+    before = text[max(0, start - CONTEXT_CHARS) : start].lower()
+    context = 2 if any(w in before for w in CONTEXT[name]) else 0 if any(w in before for w in AGAINST) else 1
+    if name == "secret":
+        # Most random values are ids or hashes: what nothing calls a secret is taken for none.
+        name_before = ASSIGNED.search(before)
+        known = span.startswith(KEY_STARTS) or bool(name_before and any(w in name_before[0] for w in CONTEXT[name]))
+        return [2 if looks_random(span) else 0, 2 if known else 0, 2 if context == 2 else 0]
     digits = digits_of(span)
     if name == "email":
         known = DOT.sub(".", span.lower()).rsplit(".", 1)[-1] in TOP_DOMAINS
@@ -103,8 +129,6 @@ def votes_on(text: str, kind: int, start: int, end: int, strict: bool) -> list[i
         known = ":" in span or 0 < int(span.split(".")[0][-3:]) < 224
     else:
         known = digits.startswith(CARD_STARTS if name == "card" else COUNTRY_CODES)
-    before = text[max(0, start - CONTEXT_CHARS) : start].lower()
-    context = 2 if any(w in before for w in CONTEXT[name]) else 0 if any(w in before for w in AGAINST) else 1
     # National telephone numbers have no country code to look up.
     listed = 1 if name == "phone" and not strict else 2 if known else 0
     return [2 if strict else 1, listed, context]
@@ -126,7 +150,8 @@ def propose(text: str) -> list[dict]:
     out = [(s, True) for s in strict]
     for s in loose_spans(text):
         i = int(np.searchsorted(starts, s[2]))  # strict spans of one kind never nest, so few need a look
-        if not any(end > s[1] for _, end in taken[max(0, i - len(KINDS)) : i]):
+        # A secret may hold digits that pass for another kind.
+        if KINDS[s[0]] == "secret" or not any(end > s[1] for _, end in taken[max(0, i - len(KINDS)) : i]):
             out.append((s, False))
     rows = []
     for (kind, start, end), sure in out:
@@ -168,7 +193,7 @@ def estimate(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, rounds: i
 
 def features(kinds: np.ndarray, votes: np.ndarray, forms: np.ndarray) -> np.ndarray:
     """Indicator columns for kind, form and the votes."""
-    parts = [(kinds, 4), (forms // 16, 8), (forms // 4 % 4, 4), (forms % 4, 4)]
+    parts = [(kinds, len(KINDS)), (forms // 16, 8), (forms // 4 % 4, 4), (forms % 4, 4)]
     parts += [(votes[:, i], 3) for i in range(votes.shape[1])]
     return np.concatenate([np.eye(n)[values] for values, n in parts], axis=1)
 
@@ -204,7 +229,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = checkpoint_table(
         docs.select(F.col(id_col).alias("id"), proposed(F.col(text_col)).alias("spans")), "proposed spans"
     )
-    # At most 4 kinds * 27 votes * 128 forms, however large the corpus.
+    # At most 5 kinds * 27 votes * 128 forms, however large the corpus.
     seen = (
         spans.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.form").count().collect()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -75,6 +76,25 @@ def test_spelled_out_addresses(spark):
     assert all(len(r.spans) == 1 for r in rows)
 
 
+def test_access_tokens_are_found_and_other_values_left_alone(spark):
+    # All tokens are random characters made up for this test.
+    draw = random.Random(3)
+
+    def value(letters, n):
+        return "".join(draw.choice(letters) for _ in range(n))
+
+    hexadecimal, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    secrets = [value(hexadecimal, 40) for _ in range(60)] + [value(mixed, 32) for _ in range(60)]
+    texts = [f'set token = "{s}" there' if i % 2 else f"API_KEY={s}" for i, s in enumerate(secrets)]
+    texts += [f"see commit {value(hexadecimal, 40)} of it" for _ in range(60)]
+    texts += [f"uuid {value(hexadecimal, 8)}-{value(hexadecimal, 4)}-{value(hexadecimal, 12)}" for _ in range(30)]
+    texts += [f"token /shop/summer-sale-2024/page-{i}/lamps" for i in range(30)]
+    rows = personal_data.find_personal_data(documents(spark, texts)).collect()
+    for r in rows:
+        found = [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"]
+        assert found == ([secrets[r.doc_id]] if r.doc_id < len(secrets) else []), texts[r.doc_id]
+
+
 def test_estimate_trusts_labelers_that_agree():
     # Two labelers agree; the third votes at random.
     votes = np.array([[a, a, b] for a in (0, 2) for b in (0, 2)])
