@@ -11,14 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import WORD_BREAKS, alphanumeric_words, row_key, stored
+from shoplytics.llm.text import WORD_BREAKS, alphanumeric_words, perhaps_listed, row_key, stored
 from shoplytics.sources.sinks import checkpoint_table
 
-# The hash set has at most this many rows of 64 bits, which take some 130 MB. Ten
-# million benchmark windows then let 7 in 100 other windows through to the join.
-HASH_SET_ROWS = 1 << 21
-
-
 def _window(words: Column, start: Column, size: int) -> Column:
     return F.concat_ws(" ", F.slice(words, start + 1, size))
 
@@ -56,22 +51,6 @@ def benchmark_windows(benchmark: DataFrame, item_col: str, text_col: str, size:
     )
 
 
-def _hash_row(gram: str) -> Column:
-    """Row of the hash set that a window belongs to."""
-    return F.pmod(F.shiftrightunsigned(F.xxhash64(gram), 6), F.lit(HASH_SET_ROWS))
-
-
-def _hash_bit(gram: str) -> Column:
-    """Bit of that row, from 0 to 63."""
-    return F.xxhash64(gram).bitwiseAND(F.lit(63)).cast("int")
-
-
-def hash_set(windows: DataFrame) -> DataFrame:
-    """``hash_row`` and its ``bits``, set for the windows in column ``gram``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _hash_bit("gram"))
-    return windows.groupBy(_hash_row("gram").alias("hash_row")).agg(F.bit_or(bit).alias("bits"))
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -108,10 +87,9 @@ def find_contamination(
             alphanumeric_words(F.col(text_col)).alias("all"),
         )
         .select("id", "content", F.inline(rows))
-        .withColumn("hash_row", _hash_row("gram"))
-        .join(F.broadcast(hash_set(windows)), "hash_row", "left")
-        .where((F.col("start") < 0) | (F.getbit("bits", _hash_bit("gram")) == 1))
-        .select("id", "content", "start", "words", "gram")
+        .transform(perhaps_listed, "gram", windows)
+        .where((F.col("start") < 0) | F.col("_perhaps"))
+        .drop("_perhaps")
         .join(windows.select("gram", "items"), "gram", "left")
         .where((F.col("start") < 0) | F.col("items").isNotNull())
     )
@@ -157,7 +135,9 @@ def remove_contamination(
     hits = stored(hits, "contaminated rows")
     keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col)))
     if not spans_only:
-        return keyed.join(hits, "_key", "left_anti").select(*docs.columns)
+        keyed = keyed.transform(perhaps_listed, "_key", hits)
+        unsure = keyed.where("_perhaps").join(hits, "_key", "left_anti")
+        return keyed.where("not _perhaps").unionByName(unsure).select(*docs.columns)
     breaks = "".join(f"\\x{ord(c):02x}" for c in WORD_BREAKS)
     # Each piece is a word with the separators after it.
     pieces = F.split(text_col, f"(?<=[{breaks}])(?=[^{breaks}])")

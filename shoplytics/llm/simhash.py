@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.arrays import release_memory
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.text import row_key, stored
+from shoplytics.llm.text import perhaps_listed, row_key, stored
 from shoplytics.sources.sinks import checkpoint_table
 
 HASH_SEED = 42
@@ -114,12 +114,13 @@ def drop_near_duplicates(
     kept = name_groups(prints, F.col("key"), max_distance).select(F.col("name").alias("key"), F.lit(True).alias("kept"))
     rows = prints.groupBy("key").agg(F.count("*").alias("rows")).join(kept.distinct(), "key", "left")
     # Most documents stay as they are: only the others are listed, and few have equal rows.
-    others = rows.where("kept is null or rows > 1").select(F.to_json(F.struct("key.id", "key.content")).alias("_key"), "kept")
+    others = rows.where("kept is null or rows > 1").select(
+        F.to_json(F.struct("key.id", "key.content")).alias("_key"), F.coalesce("kept", F.lit(False)).alias("_kept")
+    )
     others = stored(others, "near duplicates")
-    keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col)))
-    single = keyed.join(others, "_key", "left_anti")
-    repeated = keyed.join(others.where("kept"), "_key", "left_semi").dropDuplicates(["_key"])
-    return single.unionByName(repeated).drop("_key")
+    keyed = docs.withColumn("_key", row_key(F.col(id_col), F.col(text_col))).transform(perhaps_listed, "_key", others)
+    unsure = keyed.where("_perhaps").join(others, "_key", "left").where("_kept is null or _kept")
+    return keyed.where("not _perhaps").unionByName(unsure.drop("_kept").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def name_groups(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:

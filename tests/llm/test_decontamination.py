@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from shoplytics.llm import decontamination
+from shoplytics.llm import decontamination, text
 from tests.llm.texts import documents, words
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -57,23 +57,15 @@ def test_hits(spark):
 
 def test_hits_are_verified_when_the_hash_set_is_full(spark, monkeypatch):
     # With 64 bits in all, many windows that are in no item pass the hash set.
-    monkeypatch.setattr(decontamination, "HASH_SET_ROWS", 1)
+    monkeypatch.setattr(text, "HASH_SET_ROWS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         test_hits(spark)
+        test_removal(spark)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_hash_set_has_a_fixed_size_and_misses_no_window(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "HASH_SET_ROWS", 100)
-    windows = spark.range(20_000).selectExpr("concat('window ', id) gram")
-    rows = {r.hash_row: r.bits % 2**64 for r in decontamination.hash_set(windows).collect()}
-    assert set(rows) == set(range(100))
-    places = windows.select(decontamination._hash_row("gram"), decontamination._hash_bit("gram")).collect()
-    assert all(rows[row] >> bit & 1 for row, bit in places)
-
-
 def test_removal(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents(spark, texts()).withColumnRenamed("source", "items")
