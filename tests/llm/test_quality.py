@@ -59,3 +59,19 @@ def test_labels_of_one_kind(spark, labels, score):
     model = quality.train(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     assert [r.quality_score for r in quality.score_texts(docs, model).collect()] == [score] * 3
     assert quality.score_texts(documents(spark, []), model).count() == 0
+
+
+def test_every_label_counts(spark):
+    """Far more labels than fit in one part; the last one moves the share of good ones."""
+    n = 60_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    one_bad = labels.withColumn("quality", (F.xxhash64("doc_id") != labels.agg(F.max(F.xxhash64("doc_id"))).first()[0]).cast("int"))
+    assert quality.train(docs, one_bad).good_share == (n - 1) / n
+
+
+def test_exact_quantile(spark):
+    values = spark.range(10_001).select((F.col("id") * F.col("id")).cast("double").alias("x"))
+    for share in (0.0, 0.25, 0.50005, 1.0):
+        expected = values.agg(F.percentile("x", F.lit(share))).first()[0]
+        assert quality.exact_quantile(values, F.col("x"), share, 10_001) == pytest.approx(expected)
