@@ -63,6 +63,13 @@ def test_parse_order_time(spark):
     assert {r["v"]: r["t"] for r in rows} == cases
 
 
+def test_parse_order_time_splits_a_text_once(spark, capsys):
+    text = F.concat(F.lit("1/2/24 3:0"), F.col("id") % 10)
+    capsys.readouterr()
+    spark.range(3).select(dates.parse_order_time(text).alias("t")).explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_strict_date_shape(spark):
     cases = {"02/30/24 10:00": True, "1/5/24 9:07": False, "01/05/24 09:07\n": False,
              "01/05/24 09:07": True, "": False, None: False}
