@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from shoplytics.operators import cleaning
 from shoplytics.plans import pipeline, quality, revenue
 from shoplytics.sources.tables import FEED_FILES_SCHEMA, ORDER_LINES_SCHEMA
 
@@ -113,3 +114,15 @@ def test_one_line_per_order_ignores_partitioning(raw):
     a = pipeline.build_sales_table(lines.repartition(5), files).collect()
     b = pipeline.build_sales_table(lines.coalesce(1), files).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+@pytest.mark.parametrize("choose", [cleaning.one_line_per_order])
+def test_lines_are_sorted_in_parts_of_a_table_only(raw, choose, capsys):
+    lines, files = raw
+    staged = cleaning.staged_lines(lines, files).localCheckpoint()
+    chosen = choose(staged, cleaning.shuffle_parts(staged))
+    capsys.readouterr()
+    chosen.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange ")
+    assert chosen.rdd.getNumPartitions() == 8 * staged.rdd.getNumPartitions()
