@@ -116,7 +116,7 @@ def test_one_line_per_order_ignores_partitioning(raw):
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
-@pytest.mark.parametrize("choose", [cleaning.one_line_per_order])
+@pytest.mark.parametrize("choose", [cleaning.one_line_per_order, cleaning.exact_copies_removed])
 def test_lines_are_sorted_in_parts_of_a_table_only(raw, choose, capsys):
     lines, files = raw
     staged = cleaning.staged_lines(lines, files).localCheckpoint()
