@@ -58,3 +58,11 @@ def test_words_of_a_corpus(spark):
     by_word, whole = (token_files.encode_texts(TOKENIZER, texts, by_word) for by_word in (True, False))
     assert token_files.plain_words(TOKENIZER)
     assert by_word[0].tolist() == whole[0].tolist() and by_word[1].tolist() == whole[1].tolist()
+
+
+def test_marks_after_letters_are_plain():
+    tokenizer, plain = Tokenizer.from_file(TOKENIZER), token_files.plain_words(TOKENIZER)
+    words = ["cost$$$", "Great!!'", "größe***", "(((", "the\"'.", "end<|>", "cost"]
+    expected = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes() for w in words]
+    assert plain.encode(words) == plain.encode(words) == expected
+    assert plain.encode(["don't", "a.b", "x<|endoftext|>", "<|endoftext|>..", "4$"]) == [None] * 5
