standardize_sales_lines: repair and store lines once, then join spellings

Symptom: The lines without copies were worked out twice, once to count product spellings and once for the result, and each time all of them were shuffled.
Evidence: On 0.11 GB of order lines two stages each read all 5.84 million lines and wrote 303 and 341 MB of shuffle files.
Fix: Repaired lines are stored as a Parquet table before the spellings are counted on it, and the spellings as a table of known size, so a small list is broadcast and a large one is still joined by a shuffle.
Effect: at 1 GB of input CPU 2608 -> 1844 s, shuffle 6.70 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.40 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 11774 -> 9540 s, shuffle 42.32 -> 22.64 GB, spill 0.00 -> 0.00 GB, read 12.87 -> 15.03 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 800 -> 800 MB; with hot keys, at 1 GB of input CPU 2165 -> 1864 s, shuffle 6.70 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.40 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -54,16 +54,24 @@ def address_parts(text: Column) -> dict[str, Column]:
 def standardize_sales_lines(lines: DataFrame) -> DataFrame:
     """Staged lines with one spelling per product, typed times and address parts.
 
-    The spellings are stored before they are joined back, so adaptive
-    execution can split the lines of a very frequent product, or broadcast
-    the spellings once their size is known to be small.
+    All lines must be counted before the first one gets its spelling, so they
+    are stored in between, and whatever ``lines`` takes to compute is done once.
+    The spellings are stored as a table of known size too: they are broadcast
+    only while they are small, and otherwise adaptive execution can split the
+    lines of a very frequent product.
     """
-    spellings = sinks.checkpoint_table(common_spellings(lines), "product spellings")
-    keyed = lines.withColumn("product_key", F.lower(tidy_spaces(F.col("product"))))
     time = F.coalesce(dates.parse_order_time(F.col("order_date")), dates.parse_iso_time(F.col("order_date")))
     parts = address_parts(F.col("purchase_address"))
-    return keyed.join(spellings, "product_key").select(
-        "file_id", "line_no", "order_id", F.col("spelling").alias("product"),
+    repaired = lines.select(
+        "file_id", "line_no", "order_id", tidy_spaces(F.col("product")).alias("product"),
         "quantity_ordered", "price_each", "month", time.alias("order_time"),
         *[column.alias(name) for name, column in parts.items()],
     )
+    repaired = sinks.checkpoint_table(repaired, "repaired lines", as_files=True)
+    spellings = sinks.checkpoint_table(common_spellings(repaired), "product spellings", as_files=True)
+    return (
+        repaired.withColumn("product_key", F.lower("product"))
+        .join(spellings, "product_key")
+        .withColumn("product", F.col("spelling"))
+        .select(*repaired.columns)
+    )

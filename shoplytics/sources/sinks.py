@@ -106,13 +106,17 @@ def read_published(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
+def checkpoint_table(df: DataFrame, name: str, as_files: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from it.
 
     Cuts the lineage (a lost executor recomputes from the saved copy, not
     from the raw tables) and lets a result used several times be computed
-    once. ``name`` labels the purpose for readers of the code.
+    once. ``name`` labels the purpose for readers of the code. With ``as_files``
+    the copy is a Parquet table: it is compressed, a reader takes only the columns
+    it needs, and joins are planned by its real size, not by an estimate.
     """
+    if as_files:
+        return publish_table(df, work_dir(df.sparkSession, "checkpoints", name))
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

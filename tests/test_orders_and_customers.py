@@ -118,6 +118,17 @@ def test_lines_are_repaired_not_dropped(spark):
     }
 
 
+def test_lines_to_repair_are_computed_once(spark, capsys):
+    rows = [("1", "Lamp", 1, "", "Bay"), ("1", "Lamp", 1, "", "Bay"), ("", "lamp", 1, None, None), ("2", None, 1, "", "")]
+    lines = _lines(spark, rows)
+    repaired = standardize.standardize_sales_lines(lines.repartition("order_id"))
+    capsys.readouterr()
+    repaired.explain()
+    assert "Exchange hashpartitioning(order_id" not in capsys.readouterr().out
+    assert sorted(tuple(r)[1:4] for r in repaired.collect()) == [(0, "1", "Lamp"), (1, "1", "Lamp"), (2, "", "Lamp")]
+    assert standardize.standardize_sales_lines(lines.limit(0)).count() == 0
+
+
 def test_csv_tells_null_from_empty_and_keeps_quotes_and_line_breaks(spark, scratch_dir):
     # Made-up lines with every kind of field a shop's export may hold.
     with open(os.path.join(scratch_dir, "sales_may.csv"), "w", encoding="utf-8") as fh:
